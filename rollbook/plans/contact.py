@@ -53,16 +53,21 @@ def mailing_address(
     countries: DataFrame,
     domestic: Sequence[str] = DOMESTIC_COUNTRIES,
 ) -> DataFrame:
-    """People with their preferred address as printed text, ``''`` where missing."""
+    """People with their preferred address as printed text, ``''`` where missing.
+
+    Adds ``mail_line1``, ``mail_line2``, ``mail_city``, ``mail_state``,
+    ``mail_zip`` and ``mail_country``, named apart from the stored address
+    columns.
+    """
     rows = preferred_address_rows(people, decode_country(addresses, countries))
     return rows.withColumns(
         {
-            "address_line1": null_to_blank("ADDRESS_LINE1"),
-            "address_line2": null_to_blank("ADDRESS_LINE2"),
-            "city": null_to_blank("CITY"),
-            "state": null_to_blank("STATE"),
-            "zip": null_to_blank("ZIP"),
-            "country": printed_country(domestic),
+            "mail_line1": null_to_blank("ADDRESS_LINE1"),
+            "mail_line2": null_to_blank("ADDRESS_LINE2"),
+            "mail_city": null_to_blank("CITY"),
+            "mail_state": null_to_blank("STATE"),
+            "mail_zip": null_to_blank("ZIP"),
+            "mail_country": printed_country(domestic),
         }
     )
 

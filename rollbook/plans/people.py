@@ -26,9 +26,13 @@ def display_first_name() -> Column:
 
 
 def preferred_name(people: DataFrame) -> DataFrame:
-    """Adds ``first_name`` (display name) and ``suffix`` (``''`` when NULL)."""
+    """Adds ``display_first_name`` and ``printed_suffix`` (``''`` when NULL).
+
+    The added names differ from the stored ``FIRST_NAME`` and ``SUFFIX`` even
+    under Spark's default case-insensitive name resolution.
+    """
     return people.withColumns(
-        {"first_name": display_first_name(), "suffix": null_to_blank("SUFFIX")}
+        {"display_first_name": display_first_name(), "printed_suffix": null_to_blank("SUFFIX")}
     )
 
 

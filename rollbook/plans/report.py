@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import fold
 from rollbook.plans.cohort import active_cohort, cohort_pairs
 from rollbook.plans.contact import mailing_address, preferred_phone
-from rollbook.plans.people import disclosure_filter, preferred_name, with_age
+from rollbook.plans.people import disclosure_filter, name_sort_keys, preferred_name, with_age
 from rollbook.plans.programs import best_program, program_for_term, valid_programs
 from rollbook.sources.load import Sources
 from rollbook.sources.terms import Request, credit_terms, term_bounds
@@ -52,8 +52,8 @@ NAME_COLUMNS = REPORT_COLUMNS[:5]
 def _name_columns() -> list[Column]:
     return [
         F.col("LAST_NAME").alias("Last_Name"),
-        F.col("first_name").alias("First_Name"),
-        F.col("suffix").alias("Suffix"),
+        F.col("display_first_name").alias("First_Name"),
+        F.col("printed_suffix").alias("Suffix"),
         F.col("birthdate").alias("Birthdate"),
         F.col("age").alias("Age"),
     ]
@@ -61,12 +61,12 @@ def _name_columns() -> list[Column]:
 
 def _report_columns() -> list[Column]:
     return _name_columns() + [
-        F.col("address_line1").alias("Address_Line_1"),
-        F.col("address_line2").alias("Address_Line_2"),
-        F.col("city").alias("City"),
-        F.col("state").alias("State"),
-        F.col("zip").alias("ZIP_Code"),
-        F.col("country").alias("Country"),
+        F.col("mail_line1").alias("Address_Line_1"),
+        F.col("mail_line2").alias("Address_Line_2"),
+        F.col("mail_city").alias("City"),
+        F.col("mail_state").alias("State"),
+        F.col("mail_zip").alias("ZIP_Code"),
+        F.col("mail_country").alias("Country"),
         F.coalesce("phone", F.lit("")).alias("Phone"),
         F.coalesce("program_code", F.lit("")).alias("Program_Code"),
         F.coalesce("title", F.lit("")).alias("Program_Title"),
@@ -78,7 +78,7 @@ def report_order() -> list[Column]:
     return [
         fold("title").asc_nulls_first(),
         fold("LAST_NAME").asc_nulls_first(),
-        fold("first_name").asc_nulls_first(),
+        fold("display_first_name").asc_nulls_first(),
         F.col("ID").asc(),
     ]
 
@@ -99,11 +99,7 @@ def releasable_people(sources: Sources, request: Request) -> DataFrame:
 def releasable_adults(sources: Sources, request: Request = Request()) -> DataFrame:
     """The report's first five columns for its people, sorted by name; one row per person."""
     people = preferred_name(with_age(releasable_people(sources, request), request.clock()))
-    ordered = people.orderBy(
-        fold("LAST_NAME").asc_nulls_first(),
-        fold("first_name").asc_nulls_first(),
-        F.col("ID").asc(),
-    )
+    ordered = people.orderBy(*name_sort_keys(), F.col("ID").asc())
     return ordered.select(*_name_columns())
 
 
