@@ -36,7 +36,6 @@ def filter_between(spark: SparkSession, source_dir: str, request: Request = Requ
     tb = term_bounds(terms, request.term)
     rows = enrollments.where(
         (F.col("STC_TERM") == F.lit(request.nc_term))
-        & tb.guard
         & between_inclusive("STC_START_DATE", tb.start, tb.end)
     )
     return rows.select("STUDENT_ACAD_CRED_ID", "STC_START_DATE")

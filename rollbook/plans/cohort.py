@@ -49,8 +49,8 @@ def term_or_window(terms: DataFrame, term: str, nc_term: str | None, require_lis
     """The term predicate: in ``term``, or in ``nc_term`` starting inside ``term``'s dates.
 
     With ``require_listed`` the code an enrollment names must also be listed in
-    ``terms``. A NULL ``nc_term`` switches the second branch off; either way the
-    predicate raises if ``term`` is listed more than once.
+    ``terms``. A NULL ``nc_term`` switches the second branch off. Either way
+    ``term`` must be listed at most once.
     """
     tb = term_bounds(terms, term)
     in_term = F.col("STC_TERM") == F.lit(term)
@@ -65,7 +65,7 @@ def term_or_window(terms: DataFrame, term: str, nc_term: str | None, require_lis
             in_window = in_window & term_bounds(terms, nc_term, unique=False).listed
         cond = cond | in_window
     codes = [c for c in (term, nc_term) if c is not None]
-    return F.col("STC_TERM").isin(codes) & tb.guard & cond
+    return F.col("STC_TERM").isin(codes) & cond
 
 
 def active_enrollments(

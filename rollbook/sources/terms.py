@@ -50,50 +50,67 @@ def as_of_clock(as_of: str | datetime | None) -> Column:
     return F.lit(as_of).cast("timestamp_ntz")
 
 
+class AmbiguousTerm(ValueError):
+    """A term code is listed more than once in ``terms``, so its bounds are undefined."""
+
+
+def require_unique_term(terms: DataFrame, code: str) -> None:
+    """Fail fast when ``code`` is listed more than once.
+
+    Runs one tiny job over ``terms`` (a fixed catalog) before any large work is
+    planned, so an ambiguous request never starts the report.
+    """
+    if terms.where(F.col("TERMS_ID") == F.lit(code)).limit(2).count() > 1:
+        raise AmbiguousTerm(f"term {code!r} is listed more than once in terms")
+
+
+def require_unique_terms(terms: DataFrame) -> None:
+    """Fail fast when any term code is listed more than once."""
+    repeated = (
+        terms.groupBy("TERMS_ID").count().where(F.col("count") > 1).select("TERMS_ID").limit(1)
+    ).collect()
+    if repeated:
+        raise AmbiguousTerm(f"term {repeated[0][0]!r} is listed more than once in terms")
+
+
 @dataclass(frozen=True)
 class TermBounds:
     """Scalar columns describing one term code looked up in ``terms``.
 
-    ``start`` and ``end`` are NULL when the code is not listed. ``listed`` is
-    whether the code is listed. For a lookup that must be unique, every one of
-    these subqueries raises before the first row is read when the code is
-    listed more than once; ``guard`` is a predicate that is always true but
-    carries that check into plans that use none of the other columns.
+    ``start`` and ``end`` are NULL when the code is not listed; ``listed`` is
+    whether it is. They are scalar subqueries, evaluated once per query.
     """
 
     code: str | None
     start: Column
     end: Column
     listed: Column
-    guard: Column
 
 
 def term_bounds(terms: DataFrame, code: str | None, unique: bool = True) -> TermBounds:
-    """Look up the start and end of ``code`` as scalar-subquery columns."""
+    """Look up the start and end of ``code`` as scalar-subquery columns.
+
+    With ``unique`` the code is first checked to be listed at most once.
+    """
     if code is None:
         null_ts = F.lit(None).cast("timestamp_ntz")
-        return TermBounds(None, null_ts, null_ts, F.lit(False), F.lit(True))
+        return TermBounds(None, null_ts, null_ts, F.lit(False))
+    if unique:
+        require_unique_term(terms, code)
     one = terms.where(F.col("TERMS_ID") == F.lit(code))
     start = one.select("TERM_START_DATE").scalar()
     end = one.select("TERM_END_DATE").scalar()
-    if unique:
-        found = one.select("TERMS_ID").scalar()
-        listed = found.isNotNull()
-        guard = F.coalesce(found, F.lit(code)) == F.lit(code)
-    else:
-        listed = one.select(F.count(F.lit(1))).scalar() >= 1
-        guard = F.lit(True)
-    return TermBounds(code, start, end, listed, guard)
+    listed = one.select(F.count(F.lit(1))).scalar() >= 1
+    return TermBounds(code, start, end, listed)
 
 
 def scalar_lookup(terms: DataFrame, code: str) -> DataFrame:
     """One row: the code and its bounds, NULL bounds when it is not listed."""
     b = term_bounds(terms, code)
-    spark = terms.sparkSession
-    return spark.range(1).select(
+    return terms.sparkSession.range(1).select(
         F.lit(code).alias("TERMS_ID"),
-        F.when(b.listed, b.start).alias("TERM_START_DATE"),
-        F.when(b.listed, b.end).alias("TERM_END_DATE"),
+        b.start.alias("TERM_START_DATE"),
+        b.end.alias("TERM_END_DATE"),
     )
 
 
@@ -112,19 +129,10 @@ def parameterized_filter(
 def credit_terms(terms: DataFrame) -> DataFrame:
     """Terms whose code starts with F, W or S, each with its non-credit year's code.
 
-    Raises at execution if any term code is listed more than once.
+    Fails fast if any term code is listed more than once.
     """
-    counted = terms.groupBy("TERMS_ID").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.first("TERM_START_DATE").alias("TERM_START_DATE"),
-        F.first("TERM_END_DATE").alias("TERM_END_DATE"),
-    )
-    guarded = counted.where(
-        F.when(
-            F.col("_n") > 1, F.raise_error(F.lit("a term code is listed more than once in terms"))
-        ).otherwise(F.lit(True))
-    )
-    return guarded.where(F.left("TERMS_ID", F.lit(1)).isin(*CREDIT_TERM_PREFIXES)).select(
+    require_unique_terms(terms)
+    return terms.where(F.left("TERMS_ID", F.lit(1)).isin(*CREDIT_TERM_PREFIXES)).select(
         F.col("TERMS_ID").alias("term"),
         F.concat(F.lit(NON_CREDIT_PREFIX), F.substr("TERMS_ID", F.lit(2))).alias("nc_term"),
         F.col("TERM_START_DATE").alias("term_start"),

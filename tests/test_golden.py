@@ -5,13 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.errors import PySparkException
-from py4j.protocol import Py4JJavaError
 
 from rollbook.plans.contact import preferred_phone
 from rollbook.plans.report import REPORT_COLUMNS, REPORT_LABELS, directory_report
 from rollbook.sources.sink import read_report, write_report
-from rollbook.sources.terms import Request
+from rollbook.sources.terms import AmbiguousTerm, Request
 
 from builders import AS_OF, World, ts
 
@@ -73,9 +71,9 @@ def test_unlisted_term_gives_an_empty_report(spark):
 def test_duplicate_term_is_an_error(spark):
     w = World().person("0000101")
     w.add("terms", TERMS_ID="W22/23", TERM_START_DATE=ts(2023, 1, 9), TERM_END_DATE=ts(2023, 5, 5))
-    with pytest.raises((PySparkException, Py4JJavaError)):
+    with pytest.raises(AmbiguousTerm):
         report_rows(spark, w)
-    with pytest.raises((PySparkException, Py4JJavaError)):
+    with pytest.raises(AmbiguousTerm):
         report_rows(spark, w, Request("W22/23", None, AS_OF))
 
 
