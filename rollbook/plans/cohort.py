@@ -7,7 +7,8 @@ inside the term's dates.
 
 Scale notes. The enrollment table is the largest input and one placeholder
 person may hold a large share of it. The plan filters it at the scan (term
-codes are literals, so they prune term partitions), semi-joins it to the
+codes and bounds are literals, so they reach Parquet row-group statistics and
+prune term partitions), semi-joins it to the
 current active statuses on the enrollment id (an evenly spread key), and only
 then collapses to people; that distinct runs a map-side partial aggregate, so
 the hot person costs one row per task in the shuffle.
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.predicates import between_inclusive, in_codes
-from rollbook.sources.terms import credit_terms, term_bounds
+from rollbook.sources.terms import TermBounds, credit_terms, term_bounds
 
 # Academic levels and current statuses that count as active enrollment.
 ACTIVE_LEVELS: tuple[str, ...] = ("C", "N")
@@ -45,27 +46,38 @@ def current_active(statuses: DataFrame, active: Sequence[str] = ACTIVE_STATUSES)
     )
 
 
-def term_or_window(terms: DataFrame, term: str, nc_term: str | None, require_listed: bool) -> Column:
+def term_or_window(
+    terms: DataFrame,
+    term: str,
+    nc_term: str | None,
+    require_listed: bool,
+    bounds: TermBounds | None = None,
+) -> Column:
     """The term predicate: in ``term``, or in ``nc_term`` starting inside ``term``'s dates.
 
     With ``require_listed`` the code an enrollment names must also be listed in
     ``terms``. A NULL ``nc_term`` switches the second branch off. Either way
-    ``term`` must be listed at most once.
+    ``term`` must be listed at most once. Every operand is a literal, so the
+    whole predicate is pushed into the enrollment scan.
     """
-    tb = term_bounds(terms, term)
-    in_term = F.col("STC_TERM") == F.lit(term)
-    if require_listed:
-        in_term = in_term & tb.listed
-    cond = in_term
-    if nc_term is not None:
-        in_window = (F.col("STC_TERM") == F.lit(nc_term)) & between_inclusive(
-            "STC_START_DATE", tb.start, tb.end
+    tb = bounds if bounds is not None else term_bounds(terms, term)
+    branches = []
+    if tb.listed or not require_listed:
+        branches.append(F.col("STC_TERM") == F.lit(term))
+    nc_listed = nc_term is not None and (
+        not require_listed or term_bounds(terms, nc_term, unique=False).listed
+    )
+    if nc_listed and tb.listed:
+        branches.append(
+            (F.col("STC_TERM") == F.lit(nc_term))
+            & between_inclusive("STC_START_DATE", tb.start, tb.end)
         )
-        if require_listed:
-            in_window = in_window & term_bounds(terms, nc_term, unique=False).listed
-        cond = cond | in_window
-    codes = [c for c in (term, nc_term) if c is not None]
-    return F.col("STC_TERM").isin(codes) & cond
+    if not branches:
+        return F.lit(False)
+    cond = branches[0]
+    for b in branches[1:]:
+        cond = cond | b
+    return cond
 
 
 def active_enrollments(
@@ -76,11 +88,11 @@ def active_enrollments(
     nc_term: str | None = None,
     levels: Sequence[str] = ACTIVE_LEVELS,
     active: Sequence[str] = ACTIVE_STATUSES,
+    bounds: TermBounds | None = None,
 ) -> DataFrame:
     """Enrollment rows that make their person part of the term's active cohort."""
-    rows = enrollments.where(
-        enrollment_guard() & level_filter(levels) & term_or_window(terms, term, nc_term, True)
-    )
+    window = term_or_window(terms, term, nc_term, True, bounds)
+    rows = enrollments.where(enrollment_guard() & level_filter(levels) & window)
     return rows.join(current_active(statuses, active), "STUDENT_ACAD_CRED_ID", "left_semi")
 
 
@@ -92,9 +104,13 @@ def active_cohort(
     nc_term: str | None = None,
     levels: Sequence[str] = ACTIVE_LEVELS,
     active: Sequence[str] = ACTIVE_STATUSES,
+    bounds: TermBounds | None = None,
 ) -> DataFrame:
-    """Distinct ``person_id`` of the term's active enrollments."""
-    rows = active_enrollments(enrollments, statuses, terms, term, nc_term, levels, active)
+    """Distinct ``person_id`` of the term's active enrollments.
+
+    ``bounds`` may pass in an earlier lookup of ``term`` to avoid repeating it.
+    """
+    rows = active_enrollments(enrollments, statuses, terms, term, nc_term, levels, active, bounds)
     return rows.select(F.col("STC_PERSON_ID").alias("person_id")).distinct()
 
 

@@ -23,7 +23,7 @@ from rollbook.plans.contact import mailing_address, preferred_phone
 from rollbook.plans.people import disclosure_filter, name_sort_keys, preferred_name, with_age
 from rollbook.plans.programs import best_program, program_for_term, valid_programs
 from rollbook.sources.load import Sources
-from rollbook.sources.terms import Request, credit_terms, term_bounds
+from rollbook.sources.terms import Request, TermBounds, credit_terms, term_bounds
 
 # Column labels of the report as it is delivered, in order.
 REPORT_LABELS: tuple[str, ...] = (
@@ -83,7 +83,9 @@ def report_order() -> list[Column]:
     ]
 
 
-def releasable_people(sources: Sources, request: Request) -> DataFrame:
+def releasable_people(
+    sources: Sources, request: Request, bounds: TermBounds | None = None
+) -> DataFrame:
     """``person`` rows of the term's active cohort that pass the disclosure rules."""
     cohort = active_cohort(
         sources.student_acad_cred,
@@ -91,6 +93,7 @@ def releasable_people(sources: Sources, request: Request) -> DataFrame:
         sources.terms,
         request.term,
         request.nc_term,
+        bounds=bounds,
     )
     enrolled = sources.person.join(cohort, F.col("ID") == F.col("person_id"), "left_semi")
     return disclosure_filter(enrolled, request.clock())
@@ -120,7 +123,7 @@ def directory_report(sources: Sources, request: Request = Request()) -> DataFram
     """The 14-column directory report for one term, in report order."""
     as_of = request.clock()
     tb = term_bounds(sources.terms, request.term)
-    people = preferred_name(with_age(releasable_people(sources, request), as_of))
+    people = preferred_name(with_age(releasable_people(sources, request, tb), as_of))
     valid = valid_programs(
         sources.student_programs, sources.stpr_dates, sources.acad_programs, as_of
     )

@@ -1,9 +1,11 @@
 """Term parameters: the caller's term codes and the looked-up term bounds.
 
 A request names one credit term and, optionally, the non-credit year whose
-enrollments count when they start inside that term. The bounds are scalar
-subqueries over ``terms``: they stay lazy, Catalyst merges them into a single
-tiny job, and they compare against the enrollment rows without a join.
+enrollments count when they start inside that term. The term's bounds are
+fetched once, before the report is planned (a lookup of at most two rows in
+the fixed ``terms`` catalog), and enter the plan as literals: they
+constant-fold, are pushed into the Parquet scan of the enrollments, and need no
+join. The same lookup rejects an ambiguous term before any large work starts.
 """
 
 from __future__ import annotations
@@ -54,54 +56,64 @@ class AmbiguousTerm(ValueError):
     """A term code is listed more than once in ``terms``, so its bounds are undefined."""
 
 
-def require_unique_term(terms: DataFrame, code: str) -> None:
-    """Fail fast when ``code`` is listed more than once.
-
-    Runs one tiny job over ``terms`` (a fixed catalog) before any large work is
-    planned, so an ambiguous request never starts the report.
-    """
-    if terms.where(F.col("TERMS_ID") == F.lit(code)).limit(2).count() > 1:
-        raise AmbiguousTerm(f"term {code!r} is listed more than once in terms")
-
-
-def require_unique_terms(terms: DataFrame) -> None:
-    """Fail fast when any term code is listed more than once."""
-    repeated = (
-        terms.groupBy("TERMS_ID").count().where(F.col("count") > 1).select("TERMS_ID").limit(1)
-    ).collect()
-    if repeated:
-        raise AmbiguousTerm(f"term {repeated[0][0]!r} is listed more than once in terms")
+def _ts_literal(value: datetime | None) -> Column:
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 @dataclass(frozen=True)
 class TermBounds:
-    """Scalar columns describing one term code looked up in ``terms``.
+    """One term code looked up in ``terms``, its bounds as literal columns.
 
-    ``start`` and ``end`` are NULL when the code is not listed; ``listed`` is
-    whether it is. They are scalar subqueries, evaluated once per query.
+    ``start`` and ``end`` are NULL literals when the code is not listed, and
+    ``listed`` says whether it is. Literal bounds constant-fold and reach the
+    Parquet reader as pushed filters.
     """
 
     code: str | None
-    start: Column
-    end: Column
-    listed: Column
+    listed: bool
+    start_value: datetime | None = None
+    end_value: datetime | None = None
+
+    @property
+    def start(self) -> Column:
+        return _ts_literal(self.start_value)
+
+    @property
+    def end(self) -> Column:
+        return _ts_literal(self.end_value)
 
 
 def term_bounds(terms: DataFrame, code: str | None, unique: bool = True) -> TermBounds:
-    """Look up the start and end of ``code`` as scalar-subquery columns.
+    """Fetch the start and end of ``code`` (at most two rows reach the driver).
 
-    With ``unique`` the code is first checked to be listed at most once.
+    With ``unique`` a code listed more than once raises :class:`AmbiguousTerm`
+    before any large work is planned. Without it, the first listing is used
+    only to say whether the code is listed.
     """
     if code is None:
-        null_ts = F.lit(None).cast("timestamp_ntz")
-        return TermBounds(None, null_ts, null_ts, F.lit(False))
-    if unique:
-        require_unique_term(terms, code)
-    one = terms.where(F.col("TERMS_ID") == F.lit(code))
-    start = one.select("TERM_START_DATE").scalar()
-    end = one.select("TERM_END_DATE").scalar()
-    listed = one.select(F.count(F.lit(1))).scalar() >= 1
-    return TermBounds(code, start, end, listed)
+        return TermBounds(None, False)
+    rows = (
+        terms.where(F.col("TERMS_ID") == F.lit(code))
+        .select("TERM_START_DATE", "TERM_END_DATE")
+        .limit(2)
+        .collect()
+    )
+    if unique and len(rows) > 1:
+        raise AmbiguousTerm(f"term {code!r} is listed more than once in terms")
+    if not rows:
+        return TermBounds(code, False)
+    return TermBounds(code, True, rows[0][0], rows[0][1])
+
+
+def require_unique_terms(terms: DataFrame) -> None:
+    """Fail fast when any term code is listed more than once (one tiny job)."""
+    repeated = (
+        terms.groupBy("TERMS_ID").count().where(F.col("count") > 1).select("TERMS_ID").limit(1)
+    ).collect()
+    if repeated:
+        raise AmbiguousTerm(f"term {repeated[0][0]!r} is listed more than once in terms")
 
 
 def scalar_lookup(terms: DataFrame, code: str) -> DataFrame:

@@ -51,7 +51,11 @@ def test_single_term_report_plan(spark, sf):
     for op in SLOW_OPERATORS:
         assert op not in text, op
     assert text.count("WindowGroupLimit") >= 2
-    assert "In(STC_TERM, [N22/23,W22/23])" in text or "In(STC_TERM, [W22/23,N22/23])" in text
+    # The term and its date window reach the enrollment scan as literals.
+    pushed = [line for line in text.splitlines() if "EqualTo(STC_TERM,W22/23)" in line]
+    assert pushed and pushed[0].startswith("PushedFilters:")
+    assert "GreaterThanOrEqual(STC_START_DATE,2023-01-09T00:00)" in pushed[0]
+    assert "LessThanOrEqual(STC_START_DATE,2023-05-05T00:00)" in pushed[0]
     assert "IsNotNull(STC_PERSON_ID)" in text
     assert "EqualTo(POS,1)" in text
 
