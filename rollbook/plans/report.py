@@ -84,17 +84,25 @@ def report_order() -> list[Column]:
 
 
 def releasable_people(
-    sources: Sources, request: Request, bounds: TermBounds | None = None
+    sources: Sources,
+    request: Request,
+    bounds: TermBounds | None = None,
+    cohort: DataFrame | None = None,
 ) -> DataFrame:
-    """``person`` rows of the term's active cohort that pass the disclosure rules."""
-    cohort = active_cohort(
-        sources.student_acad_cred,
-        sources.stc_statuses,
-        sources.terms,
-        request.term,
-        request.nc_term,
-        bounds=bounds,
-    )
+    """``person`` rows of the term's active cohort that pass the disclosure rules.
+
+    ``cohort`` (distinct ``person_id``) replaces the cohort otherwise derived
+    from the enrollments.
+    """
+    if cohort is None:
+        cohort = active_cohort(
+            sources.student_acad_cred,
+            sources.stc_statuses,
+            sources.terms,
+            request.term,
+            request.nc_term,
+            bounds=bounds,
+        )
     enrolled = sources.person.join(cohort, F.col("ID") == F.col("person_id"), "left_semi")
     return disclosure_filter(enrolled, request.clock())
 
@@ -119,11 +127,18 @@ def _enrich(
     return with_phone.join(programs, program_keys, "left")
 
 
-def directory_report(sources: Sources, request: Request = Request()) -> DataFrame:
-    """The 14-column directory report for one term, in report order."""
+def directory_report(
+    sources: Sources, request: Request = Request(), cohort: DataFrame | None = None
+) -> DataFrame:
+    """The 14-column directory report for one term, in report order.
+
+    ``cohort`` may supply the term's active people (distinct ``person_id``)
+    already computed, such as the table kept by :mod:`rollbook.streaming`;
+    by default they are derived from the enrollments.
+    """
     as_of = request.clock()
     tb = term_bounds(sources.terms, request.term)
-    people = preferred_name(with_age(releasable_people(sources, request, tb), as_of))
+    people = preferred_name(with_age(releasable_people(sources, request, tb, cohort), as_of))
     valid = valid_programs(
         sources.student_programs, sources.stpr_dates, sources.acad_programs, as_of
     )
