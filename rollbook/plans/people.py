@@ -82,22 +82,33 @@ def disclosure_filter(
     return people.where(releasable(as_of, blocked_directory, blocked_privacy, min_age))
 
 
-def withholding_reasons(people: DataFrame, as_of: Column, min_age: int = ADULT_AGE) -> DataFrame:
-    """People failing the disclosure rules, with one boolean per rule that fails."""
+# Names of the disclosure rules, in the order they are reported.
+WITHHOLDING_RULES: tuple[str, ...] = (
+    "directory_opt_out",
+    "privacy_opt_out",
+    "unknown_birth",
+    "under_age",
+)
+
+
+def withholding_flags(as_of: Column, min_age: int = ADULT_AGE) -> list[Column]:
+    """One non-NULL boolean per rule in :data:`WITHHOLDING_RULES`, true when it withholds."""
     age = age_column(as_of)
-    flagged = people.select(
-        "ID",
+    return [
         directory_opt_out().alias("directory_opt_out"),
         privacy_opt_out().alias("privacy_opt_out"),
         F.col("BIRTH_DATE").isNull().alias("unknown_birth"),
         F.coalesce(age < F.lit(min_age), F.lit(False)).alias("under_age"),
-    )
-    return flagged.where(
-        F.col("directory_opt_out")
-        | F.col("privacy_opt_out")
-        | F.col("unknown_birth")
-        | F.col("under_age")
-    )
+    ]
+
+
+def withholding_reasons(people: DataFrame, as_of: Column, min_age: int = ADULT_AGE) -> DataFrame:
+    """People failing the disclosure rules, with one boolean per rule that fails."""
+    flagged = people.select("ID", *withholding_flags(as_of, min_age))
+    withheld = F.lit(False)
+    for rule in WITHHOLDING_RULES:
+        withheld = withheld | F.col(rule)
+    return flagged.where(withheld)
 
 
 def name_sort_keys() -> list[Column]:

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import fold
 from rollbook.plans.cohort import active_cohort, cohort_pairs
 from rollbook.plans.contact import mailing_address, preferred_phone
-from rollbook.plans.people import disclosure_filter, name_sort_keys, preferred_name, with_age
+from rollbook.plans.people import (
+    WITHHOLDING_RULES,
+    disclosure_filter,
+    name_sort_keys,
+    preferred_name,
+    withholding_flags,
+    with_age,
+)
 from rollbook.plans.programs import best_program, program_for_term, valid_programs
 from rollbook.sources.load import Sources
 from rollbook.sources.terms import Request, TermBounds, credit_terms, term_bounds
@@ -178,3 +185,36 @@ def directory_report_all_terms(sources: Sources, request: Request = Request()) -
     )
     enriched = _enrich(people, sources, programs, ["term", "ID"])
     return enriched.select(F.col("term").alias("Term"), *_report_columns())
+
+
+def withheld_summary_by_term(sources: Sources, request: Request = Request()) -> DataFrame:
+    """For every credit term, how many cohort people the report lists and holds back, by rule.
+
+    Counts are of ``person`` records in the term's active cohort, as the report
+    reads them. ``released + withheld = cohort_people``. A person failing
+    several rules counts once under each. Terms without a cohort show zeros.
+
+    The distinct ``(term, person)`` pairs meet ``person`` in one shuffle join on
+    the person id. The count per term is a map-side partial aggregate, so the
+    exchange before the final count carries one row per term per task.
+    """
+    clock = request.clock()
+    pairs = cohort_pairs(sources.student_acad_cred, sources.stc_statuses, sources.terms)
+    people = sources.person.join(pairs.withColumnRenamed("person_id", "ID"), "ID", "inner")
+    flags = people.select("term", *withholding_flags(clock))
+    withheld = F.lit(False)
+    for rule in WITHHOLDING_RULES:
+        withheld = withheld | F.col(rule)
+    counts = flags.groupBy("term").agg(
+        F.count(F.lit(1)).alias("cohort_people"),
+        F.count_if(~withheld).alias("released"),
+        F.count_if(withheld).alias("withheld"),
+        *[F.count_if(F.col(rule)).alias(rule) for rule in WITHHOLDING_RULES],
+    )
+    measures = ("cohort_people", "released", "withheld", *WITHHOLDING_RULES)
+    return (
+        credit_terms(sources.terms)
+        .select("term")
+        .join(counts, "term", "left")
+        .select("term", *[F.coalesce(m, F.lit(0)).cast("bigint").alias(m) for m in measures])
+    )

@@ -156,3 +156,15 @@ def test_people_sorted_by_folded_names_then_id(spark, source_dir):
         for r in rows
     ]
     assert keys == sorted(keys)
+
+
+def test_withheld_summary_adds_up_and_matches_the_listed_people(spark, source_dir):
+    summary = {r["term"]: r for r in report.withheld_summary_by_term(spark, source_dir).collect()}
+    for row in summary.values():
+        assert row["released"] + row["withheld"] == row["cohort_people"]
+        for rule in ("directory_opt_out", "privacy_opt_out", "unknown_birth", "under_age"):
+            assert 0 <= row[rule] <= row["withheld"]
+    listed = report.releasable_adults(spark, source_dir).count()
+    withheld = report.withheld_cohort(spark, source_dir).count()
+    assert summary["W22/23"]["released"] == listed
+    assert summary["W22/23"]["withheld"] == withheld
