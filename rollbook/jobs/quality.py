@@ -14,7 +14,7 @@ def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per table: rows, rows with a NULL key, repeated keys and exact repeated rows.
 
     Each table is read with all stored columns after its declared columns are
-    validated, so exact copies are judged on everything stored.
+    validated, so exact copies are compared on every stored column.
     """
     profiles = [
         table_profile(read_stored(spark, table_path(source_dir, name), name), name, KEYS[name])

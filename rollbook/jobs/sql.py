@@ -41,7 +41,7 @@ def age_sql(expr: str) -> str:
     )
 
 
-# Shared CTEs of the reference queries. Each is a "name AS (...)" fragment.
+# Shared CTEs of the DuckDB statements. Each is a "name AS (...)" fragment.
 
 BOUNDS_CTE = """term_bounds AS (
   SELECT TERM_START_DATE AS lo, TERM_END_DATE AS hi FROM terms WHERE TERMS_ID = $term
