@@ -4,6 +4,11 @@ Keeping the rank-1 row of a ``row_number`` window lets Catalyst plan a
 ``WindowGroupLimit``: each task keeps only its best row per key before the
 shuffle, so a key holding a large share of the rows costs one row per map task
 in the exchange, not all of its rows.
+
+Numbering *every* row of a group cannot be cut short that way, and a plain
+window would sort a hot group in a single task. :func:`rank_within` numbers
+rows without ever holding a whole group, or a whole set of identical copies,
+in one task.
 """
 
 from __future__ import annotations
@@ -31,22 +36,94 @@ def case_simple(c: ColumnOrName, mapping: Mapping[str, int], folded: bool = True
     return out
 
 
+# Largest number of copies of one row that a single task expands.
+COPIES_PER_TASK = 100_000
+
+
 def rank_within(
     df: DataFrame,
-    partition_by: Sequence[ColumnOrName],
+    partition_by: Sequence[str],
     order_by: Sequence[Column],
     name: str = "prank",
+    copies_per_task: int = COPIES_PER_TASK,
 ) -> DataFrame:
-    """Number each group's rows 1, 2, ... with no gaps in the given order."""
-    w = Window.partitionBy(*[_col(c) for c in partition_by]).orderBy(*order_by)
-    return df.withColumn(name, F.row_number().over(w))
+    """Number each group's rows 1, 2, ... with no gaps in the given order.
+
+    Rows equal on ``order_by`` are numbered in the order of their remaining
+    columns; exact copies get consecutive numbers. The columns must be of
+    sortable types. The numbering is exact and splits hot groups:
+
+    1. exact copies collapse to one row and a count (a map-side partial
+       aggregate, so a row repeated a billion times costs one row per task);
+    2. the distinct rows are range-partitioned on group, order and the
+       remaining columns, so a group larger than one partition spans several
+       consecutive ranges, and each range numbers its share of the group by a
+       running count of copies;
+    3. each range's numbers are shifted by the sizes of the same group's earlier
+       ranges, taken from a table with one row per range and group;
+    4. copies are expanded back; a row with more than ``copies_per_task``
+       copies is first cut into chunks spread over the tasks.
+    """
+    spark = df.sparkSession
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    groups = list(partition_by)
+    columns = df.columns
+    rest = [F.col(c).asc_nulls_first() for c in columns if c not in groups]
+
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    ranged = copies.repartitionByRange(
+        slices, *[F.col(g).asc_nulls_first() for g in groups], *order_by, *rest
+    ).withColumn("_slice", F.spark_partition_id())
+
+    running = Window.partitionBy("_slice", *groups).orderBy(*order_by, *rest).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = ranged.withColumn("_upto", F.sum("_copies").over(running))
+
+    sizes = ranged.groupBy("_slice", *groups).agg(F.sum("_copies").alias("_size"))
+    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = sizes.select(
+        F.col("_slice").alias("_o_slice"),
+        *[F.col(g).alias(f"_o_{g}") for g in groups],
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    on = F.col("_slice") == F.col("_o_slice")
+    for g in groups:
+        on = on & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    numbered = local.join(offsets, on, "inner").select(
+        *columns,
+        "_copies",
+        (F.col("_offset") + F.col("_upto") - F.col("_copies") + F.lit(1)).alias("_first"),
+    )
+
+    def expand(rows: DataFrame, first: Column, count: Column) -> DataFrame:
+        return rows.select(
+            *columns,
+            F.explode(F.sequence(first, first + count - F.lit(1))).alias(name),
+        )
+
+    light = numbered.where(F.col("_copies") <= F.lit(copies_per_task))
+    heavy = numbered.where(F.col("_copies") > F.lit(copies_per_task))
+    chunk = F.lit(copies_per_task)
+    last_chunk = F.floor((F.col("_copies") - 1) / chunk).cast("long")
+    chunks = heavy.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk))
+    ).repartition(slices, "_first", "_chunk")
+    chunk_first = F.col("_first") + F.col("_chunk") * chunk
+    chunk_count = F.least(chunk, F.col("_copies") - F.col("_chunk") * chunk)
+    return expand(light, F.col("_first"), F.col("_copies")).unionByName(
+        expand(chunks, chunk_first, chunk_count)
+    )
 
 
 def top1_per_group(
     df: DataFrame, partition_by: Sequence[ColumnOrName], order_by: Sequence[Column]
 ) -> DataFrame:
     """The single best row of each group, all columns kept."""
-    ranked = rank_within(df, partition_by, order_by, "_rank")
+    w = Window.partitionBy(*[_col(c) for c in partition_by]).orderBy(*order_by)
+    ranked = df.withColumn("_rank", F.row_number().over(w))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
