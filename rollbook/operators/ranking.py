@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import ColumnOrName, _col, fold
+from rollbook.sources.sink import shared_scratch_dir
 
 
 def case_simple(c: ColumnOrName, mapping: Mapping[str, int], folded: bool = True) -> Column:
@@ -58,7 +59,10 @@ def rank_within(
     2. the distinct rows are range-partitioned on group, order and the
        remaining columns, so a group larger than one partition spans several
        consecutive ranges, and each range numbers its share of the group by a
-       running count of copies;
+       running count of copies. The ranged rows are checkpointed to the shared
+       checkpoint folder (an eager job), because range boundaries come from a
+       sample: the numbering and the range sizes, and any recomputation after a
+       lost executor, must all see the same assignment of rows to ranges;
     3. each range's numbers are shifted by the sizes of the same group's earlier
        ranges, taken from a table with one row per range and group;
     4. copies are expanded back; a row with more than ``copies_per_task``
@@ -71,9 +75,14 @@ def rank_within(
     rest = [F.col(c).asc_nulls_first() for c in columns if c not in groups]
 
     copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    ranged = copies.repartitionByRange(
-        slices, *[F.col(g).asc_nulls_first() for g in groups], *order_by, *rest
-    ).withColumn("_slice", F.spark_partition_id())
+    shared_scratch_dir(spark)
+    ranged = (
+        copies.repartitionByRange(
+            slices, *[F.col(g).asc_nulls_first() for g in groups], *order_by, *rest
+        )
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
 
     running = Window.partitionBy("_slice", *groups).orderBy(*order_by, *rest).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
