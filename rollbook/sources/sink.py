@@ -1,7 +1,9 @@
-"""Delivering a report as Parquet, and the shared folder for intermediate output.
+"""Delivering a report as Parquet or CSV, and the shared folder for intermediate output.
 
 Parquet keeps the report's labels (spaces included), its types, and ``''``
-apart from NULL, which a default CSV round trip would not.
+apart from NULL. A default CSV round trip would read both back as NULL, so the
+CSV sink writes NULL as the marker ``\\N`` and ``''`` as a quoted empty field,
+and its reader maps them back.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 
 class NotAReportFolder(FileExistsError):
@@ -23,9 +26,28 @@ def to_labels(df: DataFrame, labels: Sequence[str]) -> DataFrame:
     return df.toDF(*labels)
 
 
-def _existing_columns(spark: SparkSession, path: str) -> list[str] | None:
-    """Column names of a Parquet folder, or None when nothing is there."""
+# How the CSV sink writes NULL; ``''`` is written as a quoted empty field.
+CSV_NULL = "\\N"
+
+# Options shared by the CSV writer and reader: a header row, the NULL marker,
+# RFC 4180 quoting (a quote inside a field is doubled), text kept exactly as
+# stored (no trimming), and ISO dates.
+_CSV_TEXT = {
+    "header": True,
+    "nullValue": CSV_NULL,
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "dateFormat": "yyyy-MM-dd",
+}
+
+
+def _existing_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str] | None:
+    """Column names of a report folder, or None when nothing is there."""
     try:
+        if fmt == "csv":
+            return spark.read.option("header", True).csv(path).columns
         return spark.read.parquet(path).columns
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc.getCondition() or "") or "Path does not exist" in str(exc):
@@ -54,6 +76,49 @@ def read_report(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
     return spark.read.parquet(path).toDF(*columns)
 
 
+def write_report_csv(df: DataFrame, path: str, labels: Sequence[str]) -> None:
+    """Write ``df`` under ``labels`` as headed CSV files in the folder ``path``.
+
+    NULL is written as ``\\N`` and ``''`` as ``""``, dates as ``yyyy-MM-dd``;
+    quotes inside a field are doubled and text is not trimmed. A field holding
+    exactly ``\\N`` reads back as NULL.
+    The files are written in parallel, one per partition; for a sorted report,
+    reading them in name order gives the rows in report order. A rerun
+    replaces an earlier report in ``path``; a folder holding anything else is
+    refused rather than overwritten.
+    """
+    spark = df.sparkSession
+    existing = _existing_columns(spark, path, "csv")
+    if existing is not None and list(existing) != list(labels):
+        raise NotAReportFolder(f"{path} holds columns {existing}, not a report")
+    mode = "errorifexists" if existing is None else "overwrite"
+    (
+        to_labels(df, labels)
+        .write.mode(mode)
+        .options(**_CSV_TEXT)
+        .option("emptyValue", '""')
+        .csv(path)
+    )
+
+
+def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a CSV report written by :func:`write_report_csv` with the given column types.
+
+    The schema's names replace the header labels positionally.
+    """
+    labelled = spark.read.option("header", True).csv(path).columns
+    typed = StructType([StructField(label, f.dataType, True) for label, f in zip(labelled, schema)])
+    df = (
+        spark.read.schema(typed)
+        .options(**_CSV_TEXT)
+        .option("emptyValue", "")
+        .option("multiLine", True)
+        .option("enforceSchema", False)
+        .csv(path)
+    )
+    return df.toDF(*schema.fieldNames())
+
+
 def shared_scratch_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate output: ``spark.checkpoint.dir``.
 
