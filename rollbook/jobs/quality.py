@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.jobs.columns import read
 from rollbook.plans.quality import REFERENCES, orphan_counts, table_profile, union_all
-from rollbook.sources.load import read_stored, table_path
+from rollbook.sources.load import open_in_parallel, read_stored
 from rollbook.sources.schemas import KEYS, TABLES
 
 
@@ -16,11 +15,8 @@ def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     Each table is read with all stored columns after its declared columns are
     validated, so exact copies are compared on every stored column.
     """
-    profiles = [
-        table_profile(read_stored(spark, table_path(source_dir, name), name), name, KEYS[name])
-        for name in TABLES
-    ]
-    return union_all(profiles)
+    stored = open_in_parallel(spark, source_dir, TABLES, read_stored)
+    return union_all([table_profile(stored[name], name, KEYS[name]) for name in TABLES])
 
 
 def _profile_sql(name: str) -> str:
@@ -43,11 +39,13 @@ VALIDATE_SOURCES_SQL = "\nUNION ALL\n".join(_profile_sql(name) for name in TABLE
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per reference between the tables: child rows, and those finding no parent."""
+    used = sorted({name for child, _, parent, _ in REFERENCES for name in (child, parent)})
+    tables = open_in_parallel(spark, source_dir, used)
     counts = [
         orphan_counts(
-            read(spark, source_dir, child),
+            tables[child],
             child_col,
-            read(spark, source_dir, parent),
+            tables[parent],
             parent_col,
             f"{child}.{child_col}->{parent}.{parent_col}",
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +58,24 @@ def scan_relation(spark: SparkSession, path: str, name: str) -> DataFrame:
     return declared_columns(spark.read.parquet(path), name)
 
 
+def open_in_parallel(
+    spark: SparkSession,
+    source_dir: str,
+    names: Sequence[str],
+    opener: Callable[[SparkSession, str, str], DataFrame] = scan_relation,
+) -> dict[str, DataFrame]:
+    """Open several relations of a folder at once, ``opener(spark, path, name)`` each.
+
+    Opening a Parquet relation runs a small job reading a footer for its
+    schema; submitting them from parallel threads lets them overlap.
+    """
+    def one(name: str) -> DataFrame:
+        return opener(spark, table_path(source_dir, name), name)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        return dict(zip(names, pool.map(one, names)))
+
+
 def table_path(source_dir: str, name: str) -> str:
     """Location of relation ``name`` inside a folder of ``<name>.parquet`` extracts."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -78,8 +98,8 @@ class Sources:
 
     @classmethod
     def from_parquet_dir(cls, spark: SparkSession, source_dir: str) -> "Sources":
-        """Load each relation from ``<source_dir>/<name>.parquet``."""
-        return cls(**{n: scan_relation(spark, table_path(source_dir, n), n) for n in TABLES})
+        """Load each relation from ``<source_dir>/<name>.parquet``, opened in parallel."""
+        return cls(**open_in_parallel(spark, source_dir, TABLES, scan_relation))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str | None = None) -> "Sources":
