@@ -14,7 +14,7 @@ from rollbook.functions import dates, text
 from rollbook.jobs.sql import age_sql, fold_sql
 from rollbook.operators.ranking import case_simple
 from rollbook.plans.contact import PHONE_PRIORITY, decode_country, printed_country
-from rollbook.sources.load import scan_relation, table_path
+from rollbook.sources.load import open_in_parallel, scan_relation, table_path
 from rollbook.sources.terms import Request, term_bounds
 
 
@@ -22,6 +22,12 @@ def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return scan_relation(spark, table_path(source_dir, name), name)
 
 
+def read_many(spark: SparkSession, source_dir: str, *names: str) -> tuple[DataFrame, ...]:
+    """Several relations of the folder, opened in parallel, in the order named."""
+    frames = open_in_parallel(spark, source_dir, names)
+    return tuple(frames[n] for n in names)
+
+
 # -- dates -------------------------------------------------------------------
 
 
