@@ -106,25 +106,49 @@ def rank_within(
         "_copies",
         (F.col("_offset") + F.col("_upto") - F.col("_copies") + F.lit(1)).alias("_first"),
     )
+    return repeat_rows(numbered, "_copies", copies_per_task, first="_first", name=name)
 
-    def expand(rows: DataFrame, first: Column, count: Column) -> DataFrame:
-        return rows.select(
-            *columns,
-            F.explode(F.sequence(first, first + count - F.lit(1))).alias(name),
-        )
 
-    light = numbered.where(F.col("_copies") <= F.lit(copies_per_task))
-    heavy = numbered.where(F.col("_copies") > F.lit(copies_per_task))
-    chunk = F.lit(copies_per_task)
-    last_chunk = F.floor((F.col("_copies") - 1) / chunk).cast("long")
+def repeat_rows(
+    df: DataFrame,
+    copies: str,
+    copies_per_task: int = COPIES_PER_TASK,
+    first: str | None = None,
+    name: str | None = None,
+) -> DataFrame:
+    """Each row repeated ``copies`` times (once when NULL), the count column dropped.
+
+    With ``first`` and ``name`` the copies are numbered ``first, first + 1, ...``
+    in column ``name``. A row with more than ``copies_per_task`` copies is cut
+    into chunks that a shuffle spreads over the tasks, so no task expands an
+    unbounded number of copies.
+    """
+    keep = [c for c in df.columns if c not in (copies, first)]
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    start = F.col(first).cast("long") if first is not None else F.lit(1).cast("long")
+    base = df.select(
+        *keep,
+        F.coalesce(F.col(copies), F.lit(1)).cast("long").alias("_n"),
+        start.alias("_start"),
+    )
+    out = name or "_copy"
+
+    def expand(rows: DataFrame, lo: Column, count: Column) -> DataFrame:
+        return rows.select(*keep, F.explode(F.sequence(lo, lo + count - F.lit(1))).alias(out))
+
+    chunk = F.lit(copies_per_task).cast("long")
+    light = base.where(F.col("_n") <= chunk)
+    heavy = base.where(F.col("_n") > chunk)
+    last_chunk = F.floor((F.col("_n") - 1) / chunk).cast("long")
     chunks = heavy.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk))
-    ).repartition(slices, "_first", "_chunk")
-    chunk_first = F.col("_first") + F.col("_chunk") * chunk
-    chunk_count = F.least(chunk, F.col("_copies") - F.col("_chunk") * chunk)
-    return expand(light, F.col("_first"), F.col("_copies")).unionByName(
-        expand(chunks, chunk_first, chunk_count)
+    ).repartition(slices, "_chunk", *keep)
+    chunk_lo = F.col("_start") + F.col("_chunk") * chunk
+    chunk_count = F.least(chunk, F.col("_n") - F.col("_chunk") * chunk)
+    result = expand(light, F.col("_start"), F.col("_n")).unionByName(
+        expand(chunks, chunk_lo, chunk_count)
     )
+    return result if name is not None else result.drop(out)
 
 
 def top1_per_group(

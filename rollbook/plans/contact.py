@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.predicates import in_codes, not_in_codes
 from rollbook.functions.text import null_to_blank
-from rollbook.operators.ranking import case_simple, rank_within, top1_per_group
+from rollbook.operators.ranking import case_simple, rank_within, repeat_rows, top1_per_group
 
 DOMESTIC_COUNTRIES: tuple[str, ...] = ("US", "USA")
 PHONE_PRIORITY: dict[str, int] = {"HOME": 1, "CELL": 2}
@@ -40,11 +40,18 @@ def preferred_address_rows(people: DataFrame, addresses: DataFrame) -> DataFrame
     """Each person with the address rows matching both their preferred address id and id.
 
     People without a match keep one row with NULL address columns; repeated
-    address rows repeat the person.
+    address rows repeat the person. Exact copies of an address row are
+    collapsed to one row and a count before the join (a map-side partial
+    aggregate) and expanded after it, so a mass of copies under one key never
+    lands in a single join task; the left join could not split it there.
     """
     a = addresses.withColumnRenamed("ID", "_ADDR_PERSON")
-    cond = (F.col("PREFERRED_ADDRESS") == F.col("ADDRESS_ID")) & (F.col("ID") == F.col("_ADDR_PERSON"))
-    return people.join(a, cond, "left").drop("_ADDR_PERSON")
+    collapsed = a.groupBy(*a.columns).agg(F.count(F.lit(1)).alias("_addr_copies"))
+    cond = (F.col("PREFERRED_ADDRESS") == F.col("ADDRESS_ID")) & (
+        F.col("ID") == F.col("_ADDR_PERSON")
+    )
+    joined = people.join(collapsed, cond, "left").drop("_ADDR_PERSON")
+    return repeat_rows(joined, "_addr_copies")
 
 
 def mailing_address(

@@ -79,3 +79,38 @@ def test_phone_ranking_matches_a_window_on_whole_tables(spark, data_root):
         F.row_number().over(w).alias("prank"),
     )
     assert Counter(map(tuple, ranked.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_repeat_rows_restores_every_copy_and_numbers_them(spark):
+    from rollbook.operators.ranking import repeat_rows
+
+    df = spark.createDataFrame(
+        [("a", 1), ("b", None), ("c", 23), ("d", 5)], "k string, n long"
+    )
+    plain = Counter(r.k for r in repeat_rows(df, "n", copies_per_task=4).collect())
+    assert plain == Counter({"a": 1, "b": 1, "c": 23, "d": 5})
+    numbered = repeat_rows(
+        df.withColumn("start", F.lit(10)), "n", copies_per_task=4, first="start", name="no"
+    ).collect()
+    per_key: dict = {}
+    for r in numbered:
+        per_key.setdefault(r.k, []).append(r.no)
+    assert sorted(per_key["c"]) == list(range(10, 33))
+    assert sorted(per_key["b"]) == [10]
+
+
+def test_address_copies_multiply_people_as_a_plain_join_does(spark):
+    from rollbook.plans.contact import preferred_address_rows
+
+    # Made-up people and addresses: one address row repeated 50 times.
+    people = spark.createDataFrame(
+        [("1", "A1"), ("2", "A2"), ("3", None), ("4", "A9")], "ID string, PREFERRED_ADDRESS string"
+    )
+    rows = [("1", "A1", "1 Main St")] * 50 + [("2", "A2", "2 Oak Ave"), ("2", "A3", "x")]
+    addresses = spark.createDataFrame(rows, "ID string, ADDRESS_ID string, ADDRESS_LINE1 string")
+    got = Counter(tuple(r) for r in preferred_address_rows(people, addresses).collect())
+    a = addresses.withColumnRenamed("ID", "_P")
+    cond = (people.PREFERRED_ADDRESS == a.ADDRESS_ID) & (people.ID == a._P)
+    want = Counter(tuple(r) for r in people.join(a, cond, "left").drop("_P").collect())
+    assert got == want
+    assert sum(got.values()) == 53
