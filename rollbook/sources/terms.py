@@ -10,6 +10,7 @@ join. The same lookup rejects an ambiguous term before any large work starts.
 
 from __future__ import annotations
 
+import weakref
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -107,13 +108,22 @@ def term_bounds(terms: DataFrame, code: str | None, unique: bool = True) -> Term
     return TermBounds(code, True, rows[0][0], rows[0][1])
 
 
+# ``terms`` DataFrames already found free of repeated codes. A query that
+# derives several steps from one catalog checks it once; weak references let
+# finished queries' DataFrames go.
+_UNIQUE_CATALOGS: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
+
 def require_unique_terms(terms: DataFrame) -> None:
-    """Fail fast when any term code is listed more than once (one tiny job)."""
+    """Fail fast when any term code is listed more than once (one tiny job per catalog)."""
+    if terms in _UNIQUE_CATALOGS:
+        return
     repeated = (
         terms.groupBy("TERMS_ID").count().where(F.col("count") > 1).select("TERMS_ID").limit(1)
     ).collect()
     if repeated:
         raise AmbiguousTerm(f"term {repeated[0][0]!r} is listed more than once in terms")
+    _UNIQUE_CATALOGS.add(terms)
 
 
 def scalar_lookup(terms: DataFrame, code: str) -> DataFrame:
