@@ -9,6 +9,7 @@ from rollbook.jobs.columns import read, read_many
 from rollbook.jobs.sql import RANKED_PROGRAMS_CTE, fold_sql, ranked_phones_cte
 from rollbook.operators.ranking import distinct_keys as distinct_rows
 from rollbook.operators.ranking import group_conditional_max as conditional_max
+from rollbook.operators.ranking import order_with_copies
 from rollbook.plans.contact import rank_phones
 from rollbook.plans.people import name_sort_keys, preferred_name
 from rollbook.plans.programs import best_program, rank_by_proximity as rank_programs
@@ -106,7 +107,7 @@ SELECT STUDENT_PROGRAMS_ID, person_id, program_code, distance, prank FROM ranked
 def sort_multi_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every person ordered by folded last name and display first name, NULLs first."""
     people = preferred_name(read(spark, source_dir, "person"))
-    ordered = people.orderBy(*name_sort_keys(), F.col("ID").asc())
+    ordered = order_with_copies(people, [*name_sort_keys(), F.col("ID").asc()])
     return ordered.select("ID", "LAST_NAME", F.col("display_first_name").alias("first_name"))
 
 

@@ -151,6 +151,30 @@ def repeat_rows(
     return result if name is not None else result.drop(out)
 
 
+def order_with_copies(
+    df: DataFrame, order_by: Sequence[Column], copies_per_task: int = COPIES_PER_TASK
+) -> DataFrame:
+    """``df`` globally sorted by ``order_by``, with masses of identical rows split over tasks.
+
+    A range-partitioned sort sends equal keys to one partition, so a row
+    repeated a billion times would be sorted and written by a single task.
+    Exact copies are collapsed to a row and a count first (a map-side partial
+    aggregate), the count is cut into chunks of at most ``copies_per_task``, the
+    chunks are sorted on ``order_by`` and then the chunk number, and each chunk
+    is expanded in place, which keeps the order.
+    """
+    columns = df.columns
+    chunk = F.lit(copies_per_task).cast("long")
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    last_chunk = F.floor((F.col("_copies") - 1) / chunk).cast("long")
+    chunks = copies.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk))
+    ).withColumn("_chunk_rows", F.least(chunk, F.col("_copies") - F.col("_chunk") * chunk))
+    ordered = chunks.orderBy(*order_by, F.col("_chunk").asc())
+    copy_numbers = F.sequence(F.lit(1).cast("long"), F.col("_chunk_rows"))
+    return ordered.select(*columns, F.explode(copy_numbers).alias("_copy")).drop("_copy")
+
+
 def top1_per_group(
     df: DataFrame, partition_by: Sequence[ColumnOrName], order_by: Sequence[Column]
 ) -> DataFrame:

@@ -9,7 +9,8 @@ Plan shape. The cohort is reduced to distinct person ids before it meets
 enrichment joins are all on the person id: the phone and program summaries
 are each one row per person, computed with a per-task top-1 before their
 shuffle, and the small catalogs (countries, programs, terms) are broadcast by
-size. The only global step is the final range-partitioned sort.
+size. The only global step is the final range-partitioned sort, which first
+collapses exact copies so that a mass of identical rows still splits.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import fold
+from rollbook.operators.ranking import order_with_copies
 from rollbook.plans.cohort import active_cohort, cohort_pairs
 from rollbook.plans.contact import mailing_address, preferred_phone
 from rollbook.plans.people import (
@@ -117,7 +119,7 @@ def releasable_people(
 def releasable_adults(sources: Sources, request: Request = Request()) -> DataFrame:
     """The report's first five columns for its people, sorted by name; one row per person."""
     people = preferred_name(with_age(releasable_people(sources, request), request.clock()))
-    ordered = people.orderBy(*name_sort_keys(), F.col("ID").asc())
+    ordered = order_with_copies(people, [*name_sort_keys(), F.col("ID").asc()])
     return ordered.select(*_name_columns())
 
 
@@ -151,7 +153,7 @@ def directory_report(
     )
     programs = program_for_term(valid, tb.start, tb.end, as_of).withColumnRenamed("person_id", "ID")
     enriched = _enrich(people, sources, programs, ["ID"])
-    return enriched.orderBy(*report_order()).select(*_report_columns())
+    return order_with_copies(enriched, report_order()).select(*_report_columns())
 
 
 def directory_report_credit_only(sources: Sources, request: Request = Request()) -> DataFrame:

@@ -114,3 +114,15 @@ def test_address_copies_multiply_people_as_a_plain_join_does(spark):
     want = Counter(tuple(r) for r in people.join(a, cond, "left").drop("_P").collect())
     assert got == want
     assert sum(got.values()) == 53
+
+
+def test_order_with_copies_sorts_like_order_by_and_keeps_every_copy(spark):
+    from rollbook.operators.ranking import order_with_copies
+
+    # Made-up rows: one row copied 30 times among ordinary ones, NULL keys included.
+    rows = [("m", 2)] * 30 + [("a", 1), (None, 5), ("z", None), ("m", 1), ("a", 1)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(3)
+    order = [F.col("k").asc_nulls_first(), F.col("v").asc_nulls_first()]
+    got = [tuple(r) for r in order_with_copies(df, order, copies_per_task=4).collect()]
+    want = [tuple(r) for r in df.orderBy(*order).collect()]
+    assert got == want
