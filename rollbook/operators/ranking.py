@@ -8,7 +8,9 @@ in the exchange, not all of its rows.
 Numbering *every* row of a group cannot be cut short that way, and a plain
 window would sort a hot group in a single task. :func:`rank_within` numbers
 rows without ever holding a whole group, or a whole set of identical copies,
-in one task.
+in one task. :func:`repeat_rows` expands counted copies in chunks spread over
+tasks, and :func:`order_with_copies` sorts globally with copies collapsed, so
+equal sort keys do not all land in one range.
 """
 
 from __future__ import annotations
