@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -71,3 +72,30 @@ def test_approximate_sizes_shuffle_no_distinct_pairs(spark, sf):
     text = plan_text(report.approx_cohort_size_by_term(spark, sf))
     assert "approx_count_distinct" in text or "HyperLogLogPlusPlus" in text
     assert "partial_count(distinct" not in text
+
+
+def simple_plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_full_phone_numbering_splits_groups_by_range(spark, sf):
+    from rollbook.jobs import grouping
+
+    text = simple_plan(grouping.rank_by_priority(spark, sf))
+    # The range assignment is read back from its checkpoint, and rows are
+    # numbered within (range, person), never over a whole person at once.
+    assert "ExistingRDD" in text
+    assert re.search(r"hashpartitioning\(_slice#\d+L?, ID#\d+", text)
+    assert "row_number()" not in text
+
+
+def test_report_sort_and_address_join_collapse_copies_first(spark, sf):
+    from rollbook.plans.report import directory_report
+    from rollbook.sources.load import load_sources
+
+    text = simple_plan(directory_report(load_sources(spark, sf)))
+    assert "_addr_copies" in text
+    assert "_chunk_rows" in text
