@@ -26,6 +26,10 @@ SKETCH_WIDTH = 1 << 21
 SKETCH_SLICE = 1 << 16
 # Incidence entries (16 bytes each) that one block of shingles should hold.
 BLOCK_ENTRIES = 2_000_000
+# How finely a shingle's place in its set, rarest first, is kept: this many steps to the whole.
+DEPTH = 1000
+# Times that classes outside a list's main group are compared with that group alone.
+ATTACHING_STEPS = 2
 
 
 def _classes(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,6 +100,7 @@ def _rare_entries(ranks: np.ndarray, blocks: int, percent: int):
             order = np.argsort(key, kind="stable")
             place = np.arange(values.size) - np.repeat(bounds[:-1], sizes)
             keep = place < np.repeat(sizes + (-percent * sizes // 100) + 1, sizes)
+            depth = (place * DEPTH // np.maximum(np.repeat(sizes, sizes), 1))[keep]
             values = values[order][keep]
             classes = np.repeat(classes, sizes)[keep]
             block = (mix(values) % np.uint64(blocks)).astype(np.int64)
@@ -109,34 +114,45 @@ def _rare_entries(ranks: np.ndarray, blocks: int, percent: int):
                         pa.array(full, pa.int32()),
                         binary_column(values[order], ends),
                         binary_column(classes[order], ends),
+                        binary_column(np.minimum(depth, 255)[order].astype(np.uint8), ends),
                     ],
-                    ["block", "shingles", "classes"],
+                    ["block", "shingles", "classes", "depths"],
                 )
 
     return entries
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Within one block: the sets that share a rare shingle, listed once per distinct list."""
-    parts = [
-        np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column(name)])
-        for name in ("shingles", "classes")
-    ]
-    order = np.lexsort(parts[::-1])
-    shingles, classes = parts[0][order], parts[1][order]
+    """Within one block: the sets that share a rare shingle, listed once per distinct list.
+
+    ``depth`` is the shingle's place in each set. Of equal lists the least places are kept; they
+    belong to one shingle, since all sets have their shingles in the same order.
+    """
+    shingles, classes, depths = (
+        np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
+        for name, kind in (("shingles", np.uint64), ("classes", np.uint64), ("depths", np.uint8))
+    )
+    order = np.lexsort((classes, shingles))
+    shingles, classes, depths = shingles[order], classes[order], depths[order]
     fresh = np.ones(shingles.size, dtype=bool)
     fresh[1:] = (shingles[1:] != shingles[:-1]) | (classes[1:] != classes[:-1])
-    shingles, classes = shingles[fresh], classes[fresh]
+    shingles, classes, depths = shingles[fresh], classes[fresh], depths[fresh]
     starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
     sizes = np.diff(np.append(starts, shingles.size))
     names = np.add.reduceat(mix(classes), starts)
-    _, first = np.unique(np.where(sizes > 1, names, names[0]), return_index=True)
-    first = first[sizes[first] > 1]
+    total = np.add.reduceat(depths.astype(np.int64), starts)
+    order = np.lexsort((total, names))
+    order = order[sizes[order] > 1]
+    first = np.ones(order.size, dtype=bool)
+    first[1:] = names[order][1:] != names[order][:-1]
     picked = np.zeros(starts.size, dtype=bool)
-    picked[first] = True
+    picked[order[first]] = True
     rows = np.repeat(picked, sizes)
     columns = np.repeat(names, sizes), np.repeat(classes[starts], sizes), classes
-    return pa.table([signed(c[rows]) for c in columns], names=["list", "hub", "class"])
+    return pa.table(
+        [*(signed(c[rows]) for c in columns), pa.array(depths[rows].astype(np.int32))],
+        names=["list", "hub", "class", "depth"],
+    )
 
 
 def _overlaps(percent: int):
@@ -182,6 +198,44 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _closest(leads: DataFrame) -> DataFrame:
+    """For each class, the one lead that it shares the most lists with."""
+    shared = leads.groupBy("class", "lead").agg(F.count(F.lit(1)).alias("n"))
+    best = shared.groupBy("class").agg(F.max_by("lead", F.struct("n", "lead")).alias("lead"))
+    return best.select(F.col("class").alias("a"), F.col("lead").alias("b"))
+
+
+def _split_lists(lists: DataFrame, group: DataFrame) -> DataFrame:
+    """The lists whose classes are in more than one group so far, with those groups."""
+    labelled = lists.join(group, F.col("class") == F.col("node"), "left").select(
+        "list", "class", "depth", F.coalesce("component", "class").alias("group")
+    )
+    ends = labelled.groupBy("list").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    return labelled.join(ends.where(F.col("low") != F.col("high")).select("list"), "list")
+
+
+def _close_pairs(apart: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups in one list that may still reach the similarity bound."""
+    one, two = apart.alias("one"), members.alias("two")
+    size_one, size_two = F.col("one.n_shingles"), F.col("two.n_shingles")
+    # The first shingle that two sets share leaves at most the later ones of each to overlap.
+    room = [F.col(f"{k}.n_shingles") * (DEPTH - F.col(f"{k}.depth")) for k in ("one", "two")]
+    near = (
+        (F.col("one.list") == F.col("two.list"))
+        & (F.col("one.group") != F.col("two.group"))
+        & (F.least(size_one, size_two) * 100 >= F.greatest(size_one, size_two) * percent)
+        & (F.least(*room) * (100 + percent) >= (size_one + size_two) * percent * DEPTH)
+    )
+    return (
+        one.join(two, near)
+        .select(
+            F.greatest("one.class", "two.class").alias("a"),
+            F.least("one.class", "two.class").alias("b"),
+        )
+        .distinct()
+    )
+
+
 def similar_groups(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -197,9 +251,11 @@ def similar_groups(
     1. documents with equal sets form one class, so copies cost nothing further;
     2. each class's rarest shingles (by a count over the whole corpus, kept in a sketch of fixed
        size) are gathered in blocks, which list the classes that share a shingle;
-    3. every listed class is compared with its list's first class, by overlap counts over the
-       whole sets; this joins masses of near copies without forming all their pairs;
-    4. classes that such a list still leaves in different groups are then compared pairwise.
+    3. every listed class is compared with one other, the first class of most of its lists, by
+       overlap counts over the whole sets, and where that leaves a list split, with one class of
+       its main group; this joins masses of near copies without forming all their pairs;
+    4. classes that a list still leaves in different groups are then compared pairwise, if their
+       sizes and the shared shingle's places in both sets leave room for enough overlap.
 
     A NULL or empty text has no shingles and is its own group. Repeated rows stay, each with the
     same group. Other columns are ignored; an empty table gives no rows.
@@ -221,40 +277,37 @@ def similar_groups(
     lists = stored(
         docs.select("text")
         .mapInArrow(
-            _rare_entries(ranks, blocks, percent), "block int, shingles binary, classes binary"
+            _rare_entries(ranks, blocks, percent),
+            "block int, shingles binary, classes binary, depths binary",
         )
         .groupBy("block")
-        .applyInArrow(_shared, "list long, hub long, class long"),
+        .applyInArrow(_shared, "list long, hub long, class long, depth int"),
         "shingle-lists",
     )
     classes = sets.groupBy("class", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     wanted = classes.join(lists.select("class").distinct(), "class", "left_semi")
     texts = stored(docs.join(wanted, "doc_id").dropDuplicates(["class"]), "shingle-texts")
 
-    hubs = lists.where(F.col("hub") != F.col("class"))
-    first = hubs.select(F.col("class").alias("a"), F.col("hub").alias("b")).distinct()
-    links = stored(_links(first, texts, percent), "near-links")
+    leads = lists.where(F.col("hub") != F.col("class")).select("class", F.col("hub").alias("lead"))
+    known = texts.select("class", "n_shingles")
+    links = stored(_links(_closest(leads), texts, percent), "near-links")
+    for last in (False,) * ATTACHING_STEPS + (True,):
+        group = components(links)
+        members = stored(_split_lists(lists, group).join(known, "class"), "split-lists")
+        sizes = members.groupBy("list", "group").agg(
+            F.count(F.lit(1)).alias("n"), F.min("class").alias("lead")
+        )
+        main = sizes.groupBy("list").agg(
+            F.max_by(F.struct("group", "lead"), F.struct("n", "group")).alias("main")
+        )
+        apart = members.join(main, "list").where(F.col("group") != F.col("main.group"))
+        if last:
+            pairs = _close_pairs(apart, members, percent)
+        else:
+            pairs = _closest(apart.select("class", F.col("main.lead").alias("lead")))
+        links = links.union(stored(_links(pairs, texts, percent), "near-links"))
     group = components(links)
 
-    labelled = lists.join(group, F.col("class") == F.col("node"), "left").select(
-        "list", "class", F.coalesce("component", "class").alias("group")
-    )
-    split = labelled.groupBy("list").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    split = split.where(F.col("low") != F.col("high"))
-    members = stored(labelled.join(split.select("list"), "list"), "split-lists")
-    sizes = members.groupBy("list", "group").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("list").agg(F.max_by("group", "n").alias("main"))
-    apart = members.join(main, "list").where(F.col("group") != F.col("main"))
-    rest = (
-        apart.select("list", F.col("class").alias("a"), F.col("group").alias("group_a"))
-        .join(members.select("list", F.col("class").alias("b"), "group"), "list")
-        .where(F.col("group_a") != F.col("group"))
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
-    )
-    more = stored(_links(rest, texts, percent), "near-links")
-    group = components(links.union(more))
-
     named = sets.join(group, F.col("class") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class").alias("group")
     )
