@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.jobs.columns import read, read_many
-from rollbook.jobs.sql import RANKED_PROGRAMS_CTE, fold_sql, ranked_phones_cte
+from rollbook.jobs.sql import fold_sql
 from rollbook.operators.ranking import distinct_keys as distinct_rows
 from rollbook.operators.ranking import group_conditional_max as conditional_max
-from rollbook.operators.ranking import order_with_copies
-from rollbook.plans.contact import rank_phones
+from rollbook.plans.contact import preferred_phone, rank_phones
 from rollbook.plans.people import name_sort_keys, preferred_name
 from rollbook.plans.programs import best_program, rank_by_proximity as rank_programs
 from rollbook.plans.programs import valid_programs
@@ -62,12 +61,6 @@ def group_pick_columns(spark: SparkSession, source_dir: str, request: Request =
     )
 
 
-GROUP_PICK_COLUMNS_SQL = f"""
-WITH {RANKED_PROGRAMS_CTE}
-SELECT person_id, program_code AS PROG, title AS TITLE FROM ranked_programs WHERE prank = 1
-"""
-
-
 def rank_by_priority(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listable phones numbered per person: unlisted types, home, cell, then position."""
     return rank_phones(read(spark, source_dir, "perphone")).select(
@@ -79,12 +72,6 @@ def rank_by_priority(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-RANK_BY_PRIORITY_SQL = f"""
-WITH {ranked_phones_cte()}
-SELECT ID, POS, PERSONAL_PHONE_TYPE, PERSONAL_PHONE_NUMBER, prank FROM ranked_phones
-"""
-
-
 def rank_by_proximity(spark: SparkSession, source_dir: str, request: Request = Request()) -> DataFrame:
     """Each student's valid programs numbered by closeness to the term."""
     tb = term_bounds(read(spark, source_dir, "terms"), request.term)
@@ -98,16 +85,10 @@ def rank_by_proximity(spark: SparkSession, source_dir: str, request: Request = R
     )
 
 
-RANK_BY_PROXIMITY_SQL = f"""
-WITH {RANKED_PROGRAMS_CTE}
-SELECT STUDENT_PROGRAMS_ID, person_id, program_code, distance, prank FROM ranked_programs
-"""
-
-
 def sort_multi_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every person ordered by folded last name and display first name, NULLs first."""
     people = preferred_name(read(spark, source_dir, "person"))
-    ordered = order_with_copies(people, [*name_sort_keys(), F.col("ID").asc()])
+    ordered = people.orderBy(*name_sort_keys(), F.col("ID").asc())
     return ordered.select("ID", "LAST_NAME", F.col("display_first_name").alias("first_name"))
 
 
@@ -134,23 +115,6 @@ def top1_per_group(spark: SparkSession, source_dir: str, request: Request = Requ
     )
 
 
-TOP1_PER_GROUP_SQL = f"""
-WITH {RANKED_PROGRAMS_CTE}
-SELECT person_id, STUDENT_PROGRAMS_ID, program_code, title, start_date, end_date, distance
-FROM ranked_programs WHERE prank = 1
-"""
-
-
 def derived_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Best-phone summary as a nested query: ranked rows inside, one row per person outside."""
-    ranked = rank_phones(read(spark, source_dir, "perphone"))
-    return conditional_max(
-        ranked, ["ID"], F.col("prank") == 1, {"PHONE1": "PERSONAL_PHONE_NUMBER"}
-    )
-
-
-DERIVED_TABLE_SQL = f"""
-WITH {ranked_phones_cte()}
-SELECT ID, max(CASE WHEN prank = 1 THEN PERSONAL_PHONE_NUMBER END) AS PHONE1
-FROM ranked_phones GROUP BY ID
-"""
+    return preferred_phone(read(spark, source_dir, "perphone")).withColumnRenamed("phone", "PHONE1")

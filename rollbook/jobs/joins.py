@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import key_program_part
 from rollbook.jobs.columns import read, read_many
-from rollbook.jobs.sql import COHORT_CTE, ranked_phones_cte
 from rollbook.operators import joins
 from rollbook.plans.cohort import active_cohort
 from rollbook.plans.contact import decode_country, preferred_address_rows, preferred_phone
@@ -55,12 +54,6 @@ def join_semi(spark: SparkSession, source_dir: str, request: Request = Request()
     return enrolled.select("ID", "LAST_NAME", "FIRST_NAME", "BIRTH_DATE")
 
 
-JOIN_SEMI_SQL = f"""
-WITH {COHORT_CTE}
-SELECT ID, LAST_NAME, FIRST_NAME, BIRTH_DATE FROM person WHERE ID IN (SELECT person_id FROM cohort)
-"""
-
-
 def join_left_composite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every person with the address rows matching both address id and person id."""
     person = read(spark, source_dir, "person")
@@ -96,12 +89,6 @@ def join_left_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
     return joins.join_left(person, phones, "ID").select("ID", "phone")
 
 
-JOIN_LEFT_AGGREGATE_SQL = f"""
-WITH {ranked_phones_cte()}
-SELECT p.ID, b.phone FROM person p LEFT JOIN best_phone b ON b.ID = p.ID
-"""
-
-
 def join_valid_at(spark: SparkSession, source_dir: str, request: Request = Request()) -> DataFrame:
     """Every dated program period matched to the catalog entry valid on its start date."""
     periods = read(spark, source_dir, "stpr_dates")

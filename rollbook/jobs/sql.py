@@ -47,75 +47,6 @@ BOUNDS_CTE = """term_bounds AS (
   SELECT TERM_START_DATE AS lo, TERM_END_DATE AS hi FROM terms WHERE TERMS_ID = $term
 )"""
 
-# Distinct people with a qualifying enrollment in $term, or in $nc_term with a
-# start inside $term's dates.
-COHORT_CTE = f"""cohort AS (
-  SELECT DISTINCT c.STC_PERSON_ID AS person_id
-  FROM student_acad_cred c
-  JOIN stc_statuses s ON s.STUDENT_ACAD_CRED_ID = c.STUDENT_ACAD_CRED_ID AND s.POS = 1
-  JOIN terms t ON t.TERMS_ID = c.STC_TERM
-  WHERE c.STC_PERSON_ID IS NOT NULL AND c.STC_TERM IS NOT NULL
-    AND {fold_sql('c.STC_ACAD_LEVEL')} IN ('C', 'N')
-    AND {fold_sql('s.STC_STATUS')} IN ('N', 'A')
-    AND (t.TERMS_ID = $term
-         OR (t.TERMS_ID = $nc_term AND c.STC_START_DATE BETWEEN
-               (SELECT TERM_START_DATE FROM terms WHERE TERMS_ID = $term)
-               AND (SELECT TERM_END_DATE FROM terms WHERE TERMS_ID = $term)))
-)"""
-
-
-def ranked_phones_cte(unlisted_first: bool = True) -> str:
-    """Listable phones numbered per person by priority, position and number."""
-    nulls = "NULLS FIRST" if unlisted_first else "NULLS LAST"
-    t = fold_sql("PERSONAL_PHONE_TYPE")
-    return f"""ranked_phones AS (
-  SELECT ID, POS, PERSONAL_PHONE_TYPE, PERSONAL_PHONE_NUMBER,
-         CAST(row_number() OVER (
-           PARTITION BY ID
-           ORDER BY CASE {t} WHEN 'HOME' THEN 1 WHEN 'CELL' THEN 2 END {nulls},
-                    POS, PERSONAL_PHONE_NUMBER) AS INTEGER) AS prank
-  FROM perphone
-  WHERE PERSONAL_PHONE_NUMBER IS NOT NULL AND PERSONAL_PHONE_TYPE IS NOT NULL
-    AND {t} NOT IN ('FAX', 'BUS')
-),
-best_phone AS (
-  SELECT ID, PERSONAL_PHONE_NUMBER AS phone FROM ranked_phones WHERE prank = 1
-)"""
-
-
-VALID_PROGRAMS_CTE = """valid AS (
-  SELECT sp.STUDENT_PROGRAMS_ID,
-         left(sp.STUDENT_PROGRAMS_ID, 7) AS person_id,
-         substr(rtrim(sp.STUDENT_PROGRAMS_ID), 9) AS program_code,
-         a.ACPG_TITLE AS title,
-         d.STPR_START_DATE AS start_date,
-         d.STPR_END_DATE AS end_date
-  FROM student_programs sp
-  JOIN stpr_dates d ON d.STUDENT_PROGRAMS_ID = sp.STUDENT_PROGRAMS_ID AND d.POS = 1
-  JOIN acad_programs a
-    ON a.ACAD_PROGRAMS_ID = substr(rtrim(sp.STUDENT_PROGRAMS_ID), 9)
-   AND d.STPR_START_DATE BETWEEN a.ACPG_START_DATE AND coalesce(a.ACPG_END_DATE, $as_of)
-  WHERE length(rtrim(sp.STUDENT_PROGRAMS_ID)) > 1
-)"""
-
-# Valid programs with their distance to $term and their rank per student.
-RANKED_PROGRAMS_CTE = f"""{BOUNDS_CTE},
-{VALID_PROGRAMS_CTE},
-measured AS (
-  SELECT v.*,
-         CAST(CASE WHEN v.start_date <= b.hi AND coalesce(v.end_date, $as_of) >= b.lo THEN 0
-                   ELSE abs(date_diff('day', CAST(v.start_date AS DATE), CAST(b.lo AS DATE)))
-              END AS INTEGER) AS distance
-  FROM valid v LEFT JOIN term_bounds b ON TRUE
-),
-ranked_programs AS (
-  SELECT *, CAST(row_number() OVER (
-           PARTITION BY person_id
-           ORDER BY distance NULLS FIRST, start_date, program_code, STUDENT_PROGRAMS_ID)
-         AS INTEGER) AS prank
-  FROM measured
-)"""
-
 # Person rows with display first name, blanked suffix, calendar birth date and
 # age (named apart from the stored columns, since identifiers ignore case),
 # kept when no flag withholds them and the age is known and at least 18.

@@ -121,9 +121,9 @@ def repeat_rows(
     """Each row repeated ``copies`` times (once when NULL), the count column dropped.
 
     With ``first`` and ``name`` the copies are numbered ``first, first + 1, ...``
-    in column ``name``. A row with more than ``copies_per_task`` copies is cut
-    into chunks that a shuffle spreads over the tasks, so no task expands an
-    unbounded number of copies.
+    in column ``name``. Every row's copies are cut into chunks of at most
+    ``copies_per_task``, which a shuffle spreads over the tasks before they are
+    expanded, so no task expands an unbounded number of copies.
     """
     keep = [c for c in df.columns if c not in (copies, first)]
     slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -134,27 +134,22 @@ def repeat_rows(
         start.alias("_start"),
     )
     out = name or "_copy"
-
-    def expand(rows: DataFrame, lo: Column, count: Column) -> DataFrame:
-        return rows.select(*keep, F.explode(F.sequence(lo, lo + count - F.lit(1))).alias(out))
-
     chunk = F.lit(copies_per_task).cast("long")
-    light = base.where(F.col("_n") <= chunk)
-    heavy = base.where(F.col("_n") > chunk)
     last_chunk = F.floor((F.col("_n") - 1) / chunk).cast("long")
-    chunks = heavy.withColumn(
+    chunks = base.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk))
     ).repartition(slices, "_chunk", *keep)
-    chunk_lo = F.col("_start") + F.col("_chunk") * chunk
-    chunk_count = F.least(chunk, F.col("_n") - F.col("_chunk") * chunk)
-    result = expand(light, F.col("_start"), F.col("_n")).unionByName(
-        expand(chunks, chunk_lo, chunk_count)
-    )
+    low = F.col("_start") + F.col("_chunk") * chunk
+    count = F.least(chunk, F.col("_n") - F.col("_chunk") * chunk)
+    result = chunks.select(*keep, F.explode(F.sequence(low, low + count - F.lit(1))).alias(out))
     return result if name is not None else result.drop(out)
 
 
 def order_with_copies(
-    df: DataFrame, order_by: Sequence[Column], copies_per_task: int = COPIES_PER_TASK
+    df: DataFrame,
+    order_by: Sequence[Column],
+    copies_per_task: int = COPIES_PER_TASK,
+    copies: str | None = None,
 ) -> DataFrame:
     """``df`` globally sorted by ``order_by``, with masses of identical rows split over tasks.
 
@@ -163,13 +158,18 @@ def order_with_copies(
     Exact copies are collapsed to a row and a count first (a map-side partial
     aggregate), the count is cut into chunks of at most ``copies_per_task``, the
     chunks are sorted on ``order_by`` and then the chunk number, and each chunk
-    is expanded in place, which keeps the order.
+    is expanded in place, which keeps the order. Where ``copies`` names a column, rows are
+    collapsed already and it counts them (NULL is one); it is not returned.
     """
-    columns = df.columns
+    columns = [c for c in df.columns if c != copies]
     chunk = F.lit(copies_per_task).cast("long")
-    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    if copies is None:
+        collapsed = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    else:
+        one = F.lit(1).cast("long")
+        collapsed = df.select(*columns, F.coalesce(copies, one).alias("_copies"))
     last_chunk = F.floor((F.col("_copies") - 1) / chunk).cast("long")
-    chunks = copies.withColumn(
+    chunks = collapsed.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk))
     ).withColumn("_chunk_rows", F.least(chunk, F.col("_copies") - F.col("_chunk") * chunk))
     ordered = chunks.orderBy(*order_by, F.col("_chunk").asc())

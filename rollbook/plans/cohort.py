@@ -40,10 +40,13 @@ def level_filter(levels: Sequence[str] = ACTIVE_LEVELS) -> Column:
 
 
 def current_active(statuses: DataFrame, active: Sequence[str] = ACTIVE_STATUSES) -> DataFrame:
-    """Enrollment ids whose position-1 status is one of ``active``."""
-    return statuses.where((F.col("POS") == 1) & in_codes("STC_STATUS", active)).select(
-        "STUDENT_ACAD_CRED_ID"
-    )
+    """Distinct enrollment ids whose position-1 status is one of ``active``.
+
+    Repeated status rows collapse before the shuffle, so copies of one row never meet in one task
+    of the semi-joins that read this.
+    """
+    current = statuses.where((F.col("POS") == 1) & in_codes("STC_STATUS", active))
+    return current.select("STUDENT_ACAD_CRED_ID").distinct()
 
 
 def term_or_window(
@@ -80,6 +83,19 @@ def term_or_window(
     return cond
 
 
+def qualifying_enrollments(
+    enrollments: DataFrame,
+    terms: DataFrame,
+    term: str,
+    nc_term: str | None = None,
+    levels: Sequence[str] = ACTIVE_LEVELS,
+    bounds: TermBounds | None = None,
+) -> DataFrame:
+    """Enrollment rows that count toward the term as long as their status is active."""
+    window = term_or_window(terms, term, nc_term, True, bounds)
+    return enrollments.where(enrollment_guard() & level_filter(levels) & window)
+
+
 def active_enrollments(
     enrollments: DataFrame,
     statuses: DataFrame,
@@ -91,8 +107,7 @@ def active_enrollments(
     bounds: TermBounds | None = None,
 ) -> DataFrame:
     """Enrollment rows that make their person part of the term's active cohort."""
-    window = term_or_window(terms, term, nc_term, True, bounds)
-    rows = enrollments.where(enrollment_guard() & level_filter(levels) & window)
+    rows = qualifying_enrollments(enrollments, terms, term, nc_term, levels, bounds)
     return rows.join(current_active(statuses, active), "STUDENT_ACAD_CRED_ID", "left_semi")
 
 
@@ -192,17 +207,18 @@ def cohort_by_term(
 
 
 def approx_cohort_size_by_term(
-    enrollments: DataFrame, statuses: DataFrame, terms: DataFrame, rsd: float = 0.01
+    enrollments: DataFrame, statuses: DataFrame, terms: DataFrame, precision: int = 14
 ) -> DataFrame:
-    """Estimated active-cohort size of every credit term (HyperLogLog++).
+    """Estimated active-cohort size of every credit term (HyperLogLog).
 
     No distinct ``(term, person)`` set is shuffled: each task folds its rows
     into one small sketch per term, so the exchange is a few kilobytes per
-    task whatever the enrollment volume or skew.
+    task whatever the enrollment volume or skew. The sketch has 2 to the ``precision`` counters
+    and is exact for small terms.
     """
     rows = active_enrollments_by_term(enrollments, statuses, terms)
     sizes = rows.groupBy("term").agg(
-        F.approx_count_distinct("STC_PERSON_ID", rsd).alias("approx_people")
+        F.hll_sketch_estimate(F.hll_sketch_agg("STC_PERSON_ID", precision)).alias("approx_people")
     )
     return (
         credit_terms(terms)

@@ -36,14 +36,17 @@ def decode_country(addresses: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-def preferred_address_rows(people: DataFrame, addresses: DataFrame) -> DataFrame:
+def preferred_address_rows(
+    people: DataFrame, addresses: DataFrame, copies: str | None = None
+) -> DataFrame:
     """Each person with the address rows matching both their preferred address id and id.
 
     People without a match keep one row with NULL address columns; repeated
     address rows repeat the person. Exact copies of an address row are
     collapsed to one row and a count before the join (a map-side partial
     aggregate) and expanded after it, so a mass of copies under one key never
-    lands in a single join task; the left join could not split it there.
+    lands in a single join task; the left join could not split it there. With ``copies`` they
+    stay collapsed, and that column counts them (NULL where there is no address).
     """
     a = addresses.withColumnRenamed("ID", "_ADDR_PERSON")
     collapsed = a.groupBy(*a.columns).agg(F.count(F.lit(1)).alias("_addr_copies"))
@@ -51,6 +54,8 @@ def preferred_address_rows(people: DataFrame, addresses: DataFrame) -> DataFrame
         F.col("ID") == F.col("_ADDR_PERSON")
     )
     joined = people.join(collapsed, cond, "left").drop("_ADDR_PERSON")
+    if copies is not None:
+        return joined.withColumnRenamed("_addr_copies", copies)
     return repeat_rows(joined, "_addr_copies")
 
 
@@ -59,14 +64,15 @@ def mailing_address(
     addresses: DataFrame,
     countries: DataFrame,
     domestic: Sequence[str] = DOMESTIC_COUNTRIES,
+    copies: str | None = None,
 ) -> DataFrame:
     """People with their preferred address as printed text, ``''`` where missing.
 
     Adds ``mail_line1``, ``mail_line2``, ``mail_city``, ``mail_state``,
     ``mail_zip`` and ``mail_country``, named apart from the stored address
-    columns.
+    columns. ``copies`` is as in :func:`preferred_address_rows`.
     """
-    rows = preferred_address_rows(people, decode_country(addresses, countries))
+    rows = preferred_address_rows(people, decode_country(addresses, countries), copies)
     return rows.withColumns(
         {
             "mail_line1": null_to_blank("ADDRESS_LINE1"),

@@ -6,11 +6,11 @@ and one academic program, sorted by program title, last name and first name.
 
 Plan shape. The cohort is reduced to distinct person ids before it meets
 ``person`` (a semi-join, so several enrollments never repeat a person). The
-enrichment joins are all on the person id: the phone and program summaries
-are each one row per person, computed with a per-task top-1 before their
-shuffle, and the small catalogs (countries, programs, terms) are broadcast by
-size. The only global step is the final range-partitioned sort, which first
-collapses exact copies so that a mass of identical rows still splits.
+phone and program summaries are each one row per person, computed with a
+per-task top-1 before their shuffle, and join on the person id first. The
+address joins last, by address and person id together; equal address rows stay
+collapsed to a count until after the final range-partitioned sort. The small
+catalogs (countries, programs, terms) are broadcast by size.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import fold
-from rollbook.operators.ranking import order_with_copies
+from rollbook.operators.ranking import order_with_copies, repeat_rows
 from rollbook.plans.cohort import active_cohort, cohort_pairs
 from rollbook.plans.contact import mailing_address, preferred_phone
 from rollbook.plans.people import (
@@ -58,6 +58,25 @@ REPORT_COLUMNS: tuple[str, ...] = tuple(label.replace(" ", "_") for label in REP
 NAME_COLUMNS = REPORT_COLUMNS[:5]
 
 
+# What the printed columns are made of.
+_PRINTED = (
+    "LAST_NAME",
+    "display_first_name",
+    "printed_suffix",
+    "birthdate",
+    "age",
+    "mail_line1",
+    "mail_line2",
+    "mail_city",
+    "mail_state",
+    "mail_zip",
+    "mail_country",
+    "phone",
+    "program_code",
+    "title",
+)
+
+
 def _name_columns() -> list[Column]:
     return [
         F.col("LAST_NAME").alias("Last_Name"),
@@ -119,21 +138,23 @@ def releasable_people(
 def releasable_adults(sources: Sources, request: Request = Request()) -> DataFrame:
     """The report's first five columns for its people, sorted by name; one row per person."""
     people = preferred_name(with_age(releasable_people(sources, request), request.clock()))
-    ordered = order_with_copies(people, [*name_sort_keys(), F.col("ID").asc()])
-    return ordered.select(*_name_columns())
+    return people.orderBy(*name_sort_keys(), F.col("ID").asc()).select(*_name_columns())
 
 
-def _enrich(
-    people: DataFrame,
-    sources: Sources,
-    programs: DataFrame,
-    program_keys: list[str],
-) -> DataFrame:
-    """Attach address, phone and program to person rows (left joins, nothing dropped)."""
-    addressed = mailing_address(people, sources.person_addresses_view, sources.countries)
-    phones = preferred_phone(sources.perphone).withColumnRenamed("ID", "_PHONE_ID")
-    with_phone = addressed.join(phones, F.col("ID") == F.col("_PHONE_ID"), "left").drop("_PHONE_ID")
-    return with_phone.join(programs, program_keys, "left")
+# Counts the equal address rows that a report row stands for until it is sorted.
+_COPIES = "_address_copies"
+
+
+def _with_phone(people: DataFrame, sources: Sources) -> DataFrame:
+    """Attach the preferred phone by person id; nobody is dropped."""
+    return people.join(preferred_phone(sources.perphone), "ID", "left")
+
+
+def _with_address(people: DataFrame, sources: Sources) -> DataFrame:
+    """Attach the printed address; equal address rows stay one row, counted in ``_COPIES``."""
+    return mailing_address(
+        people, sources.person_addresses_view, sources.countries, copies=_COPIES
+    )
 
 
 def directory_report(
@@ -152,8 +173,10 @@ def directory_report(
         sources.student_programs, sources.stpr_dates, sources.acad_programs, as_of
     )
     programs = program_for_term(valid, tb.start, tb.end, as_of).withColumnRenamed("person_id", "ID")
-    enriched = _enrich(people, sources, programs, ["ID"])
-    return order_with_copies(enriched, report_order()).select(*_report_columns())
+    # Joins on the person id share one shuffle; the address needs another and comes last.
+    enriched = _with_address(_with_phone(people, sources).join(programs, "ID", "left"), sources)
+    rows = enriched.select("ID", *_PRINTED, _COPIES)
+    return order_with_copies(rows, report_order(), copies=_COPIES).select(*_report_columns())
 
 
 def directory_report_credit_only(sources: Sources, request: Request = Request()) -> DataFrame:
@@ -173,20 +196,21 @@ def directory_report_all_terms(sources: Sources, request: Request = Request()) -
     pairs = cohort_pairs(sources.student_acad_cred, sources.stc_statuses, sources.terms)
     bounds = credit_terms(sources.terms).select("term", "term_start", "term_end")
     listed = disclosure_filter(sources.person, clock)
-    people = preferred_name(with_age(listed, clock)).join(
-        pairs.withColumnRenamed("person_id", "ID"), "ID", "inner"
-    )
+    tagged = listed.select("ID").join(pairs.withColumnRenamed("person_id", "ID"), "ID")
     valid = valid_programs(
         sources.student_programs, sources.stpr_dates, sources.acad_programs, clock
     )
-    term_people = people.select("term", F.col("ID").alias("person_id")).join(bounds, "term")
+    term_people = tagged.select("term", F.col("ID").alias("person_id")).join(bounds, "term")
     candidates = term_people.join(valid, "person_id", "inner")
     programs = (
         best_program(candidates, "term_start", "term_end", clock, ("term", "person_id"))
         .select("term", F.col("person_id").alias("ID"), "program_code", "title")
     )
-    enriched = _enrich(people, sources, programs, ["term", "ID"])
-    return enriched.select(F.col("term").alias("Term"), *_report_columns())
+    # Contact details are the same in every term: attach them once, then fan out by term.
+    people = _with_phone(preferred_name(with_age(listed, clock)), sources)
+    contacts = _with_address(people, sources).select("ID", *_PRINTED[:-2], _COPIES)
+    rows = tagged.join(contacts, "ID").join(programs, ["term", "ID"], "left")
+    return repeat_rows(rows, _COPIES).select(F.col("term").alias("Term"), *_report_columns())
 
 
 def withheld_summary_by_term(sources: Sources, request: Request = Request()) -> DataFrame:

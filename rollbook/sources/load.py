@@ -83,23 +83,28 @@ def table_path(source_dir: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class Sources:
-    """The ten input relations of the directory report, each a lazy DataFrame."""
-
-    terms: DataFrame
-    student_acad_cred: DataFrame
-    stc_statuses: DataFrame
-    person: DataFrame
-    person_addresses_view: DataFrame
-    countries: DataFrame
-    perphone: DataFrame
-    student_programs: DataFrame
-    stpr_dates: DataFrame
-    acad_programs: DataFrame
+    """The ten input relations of the directory report, each a lazy DataFrame.
+
+    A job that reads only some of them may leave the others out.
+    """
+
+    terms: DataFrame | None = None
+    student_acad_cred: DataFrame | None = None
+    stc_statuses: DataFrame | None = None
+    person: DataFrame | None = None
+    person_addresses_view: DataFrame | None = None
+    countries: DataFrame | None = None
+    perphone: DataFrame | None = None
+    student_programs: DataFrame | None = None
+    stpr_dates: DataFrame | None = None
+    acad_programs: DataFrame | None = None
 
     @classmethod
-    def from_parquet_dir(cls, spark: SparkSession, source_dir: str) -> "Sources":
-        """Load each relation from ``<source_dir>/<name>.parquet``, opened in parallel."""
-        return cls(**open_in_parallel(spark, source_dir, TABLES, scan_relation))
+    def from_parquet_dir(
+        cls, spark: SparkSession, source_dir: str, names: Sequence[str] = TABLES
+    ) -> "Sources":
+        """Load the named relations from ``<source_dir>/<name>.parquet``, opened in parallel."""
+        return cls(**open_in_parallel(spark, source_dir, names, scan_relation))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str | None = None) -> "Sources":

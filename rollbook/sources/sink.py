@@ -8,7 +8,6 @@ and its reader maps them back.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -44,7 +43,7 @@ _CSV_TEXT = {
 
 
 def _existing_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str] | None:
-    """Column names of a report folder, or None when nothing is there."""
+    """Column names of a report folder, [] if it holds no finished file, None if there is none."""
     try:
         if fmt == "csv":
             return spark.read.option("header", True).csv(path).columns
@@ -52,6 +51,8 @@ def _existing_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> l
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc.getCondition() or "") or "Path does not exist" in str(exc):
             return None
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc.getCondition() or ""):
+            return []
         raise NotAReportFolder(f"{path} exists and is not a report folder") from exc
 
 
@@ -65,7 +66,7 @@ def write_report(df: DataFrame, path: str, labels: Sequence[str]) -> None:
     """
     spark = df.sparkSession
     existing = _existing_columns(spark, path)
-    if existing is not None and list(existing) != list(labels):
+    if existing and list(existing) != list(labels):
         raise NotAReportFolder(f"{path} holds columns {existing}, not a report")
     mode = "errorifexists" if existing is None else "overwrite"
     to_labels(df, labels).write.mode(mode).parquet(path)
@@ -89,7 +90,7 @@ def write_report_csv(df: DataFrame, path: str, labels: Sequence[str]) -> None:
     """
     spark = df.sparkSession
     existing = _existing_columns(spark, path, "csv")
-    if existing is not None and list(existing) != list(labels):
+    if existing and list(existing) != list(labels):
         raise NotAReportFolder(f"{path} holds columns {existing}, not a report")
     mode = "errorifexists" if existing is None else "overwrite"
     (
@@ -122,18 +123,19 @@ def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
 def shared_scratch_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate output: ``spark.checkpoint.dir``.
 
-    When it is unset and Spark runs in local mode, a fresh folder is made and
-    set as the checkpoint directory; on a cluster an unset value is an error,
-    because a machine-local folder would not be visible to the executors.
+    It is the folder as configured, the same in every session. Where it is unset, the folder
+    ``scratch`` in the SQL warehouse serves, which the cluster shares as well, and becomes the
+    checkpoint folder too.
     """
-    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    made = tempfile.mkdtemp(prefix="rollbook-")
-    spark.sparkContext.setCheckpointDir(made)
-    return spark.sparkContext.getCheckpointDir() or made
+    current = spark.sparkContext.getCheckpointDir()
+    # Spark keeps each session's checkpoints in a folder of its own below the one it was given.
+    configured = spark.conf.get("spark.checkpoint.dir", None) or (
+        current.rsplit("/", 1)[0] if current else None
+    )
+    folder = configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
+    if not current:
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def fresh_output_path(spark: SparkSession, name: str) -> str:

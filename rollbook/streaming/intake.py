@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.plans.cohort import active_cohort
+from rollbook.plans.cohort import current_active, qualifying_enrollments
 from rollbook.sources.load import declared_columns, scan_relation, table_path
 from rollbook.sources.schemas import SCHEMAS
 from rollbook.sources.sink import shared_scratch_dir
@@ -44,7 +44,8 @@ from rollbook.sources.terms import Request, term_bounds
 ENROLLMENTS = "student_acad_cred"
 
 # Stored layout of the cohort table: one folder per micro-batch.
-COHORT_SCHEMA = "person_id STRING, batch BIGINT"
+ENROLLMENT_SCHEMA = "STUDENT_ACAD_CRED_ID STRING, person_id STRING"
+COHORT_SCHEMA = f"{ENROLLMENT_SCHEMA}, batch BIGINT"
 
 # Folder that exists before the first batch, so the table is always readable.
 _SEED_BATCH = -1
@@ -64,18 +65,26 @@ def enrollment_stream(
     return reader.parquet(landing_dir)
 
 
-def read_cohort(spark: SparkSession, cohort_dir: str) -> DataFrame:
-    """The people taken in so far, one row per person (``person_id``)."""
-    return stored_cohort(spark, cohort_dir).select("person_id")
+def read_cohort(spark: SparkSession, cohort_dir: str, source_dir: str) -> DataFrame:
+    """The people who are active now, one row per person (``person_id``).
 
+    The enrollments taken in so far meet the current statuses of ``source_dir`` here, so someone
+    whose enrollment becomes active later is added and someone who withdraws is removed.
+    """
+    statuses = scan_relation(spark, table_path(source_dir, "stc_statuses"), "stc_statuses")
+    active = stored_enrollments(spark, cohort_dir).join(
+        current_active(statuses), "STUDENT_ACAD_CRED_ID", "left_semi"
+    )
+    return active.select("person_id").distinct()
 
-def stored_cohort(spark: SparkSession, cohort_dir: str) -> DataFrame:
-    """The cohort table with the micro-batch that took each person in."""
+
+def stored_enrollments(spark: SparkSession, cohort_dir: str) -> DataFrame:
+    """The qualifying enrollments with the micro-batch that took each in."""
     return spark.read.schema(COHORT_SCHEMA).parquet(cohort_dir)
 
 
 def _seed(spark: SparkSession, cohort_dir: str) -> None:
-    empty = spark.createDataFrame([], "person_id STRING")
+    empty = spark.createDataFrame([], ENROLLMENT_SCHEMA)
     empty.write.mode("ignore").parquet(f"{cohort_dir.rstrip('/')}/batch={_SEED_BATCH}")
 
 
@@ -86,21 +95,18 @@ def take_in_batch(
     cohort_dir: str,
     request: Request = Request(),
 ) -> None:
-    """Append the people of one micro-batch who were not taken in before."""
+    """Store one micro-batch's enrollments in the term, whatever their status is today."""
     spark = batch.sparkSession
-    statuses = scan_relation(spark, table_path(source_dir, "stc_statuses"), "stc_statuses")
     terms = scan_relation(spark, table_path(source_dir, "terms"), "terms")
-    arrived = active_cohort(
+    arrived = qualifying_enrollments(
         declared_columns(batch, ENROLLMENTS),
-        statuses,
         terms,
         request.term,
         request.nc_term,
         bounds=term_bounds(terms, request.term),
     )
-    known = stored_cohort(spark, cohort_dir).where(F.col("batch") < F.lit(batch_id))
-    fresh = arrived.join(known.select("person_id"), "person_id", "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{cohort_dir.rstrip('/')}/batch={batch_id}")
+    rows = arrived.select("STUDENT_ACAD_CRED_ID", F.col("STC_PERSON_ID").alias("person_id"))
+    rows.distinct().write.mode("overwrite").parquet(f"{cohort_dir.rstrip('/')}/batch={batch_id}")
 
 
 def default_checkpoint_dir(spark: SparkSession, cohort_dir: str) -> str:
@@ -122,7 +128,7 @@ def start_cohort_intake(
 ) -> StreamingQuery:
     """Start taking in the term's active people from files landing in ``landing_dir``.
 
-    ``source_dir`` holds the current ``stc_statuses`` and ``terms`` extracts.
+    ``source_dir`` holds the ``terms`` extract; statuses are read by :func:`read_cohort`.
     With ``available_now`` the query takes in every file present and stops;
     otherwise it polls every ``processing_time`` (default one minute).
     Progress lives in ``checkpoint_dir``; restarting with the same folder

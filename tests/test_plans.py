@@ -70,7 +70,7 @@ def test_cohort_scan_reads_only_the_declared_columns(spark, sf):
 
 def test_approximate_sizes_shuffle_no_distinct_pairs(spark, sf):
     text = plan_text(report.approx_cohort_size_by_term(spark, sf))
-    assert "approx_count_distinct" in text or "HyperLogLogPlusPlus" in text
+    assert "hll_sketch_agg" in text
     assert "partial_count(distinct" not in text
 
 
