@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from rollbook.llm.textbytes import ALNUM_WORD, find_words, mix, rolling, text_blocks, text_bytes
+from rollbook.llm.textbytes import ALNUM_WORD, find_words, rolling, text_blocks, text_bytes
 from rollbook.sources.load import table_path
 
 WINDOW_WORDS = 10

@@ -81,7 +81,10 @@ def _words(text: Column) -> Column:
 
 
 def word_rarity(texts: DataFrame, text_column: str = "text") -> dict[str, float]:
-    """Inverse document frequency of every word of the templates, over all of ``texts``."""
+    """Inverse document frequency of every word of the templates, over all of ``texts``.
+
+    A word that no text has finds nothing and counts as common.
+    """
     vocabulary = sorted({w for _, text, _ in TEMPLATES for w in text.split()})
     known = F.array(*[F.lit(w) for w in vocabulary])
     present = F.array_intersect(known, _words(F.coalesce(F.col(text_column), F.lit(""))))
@@ -89,7 +92,7 @@ def word_rarity(texts: DataFrame, text_column: str = "text") -> dict[str, float]
     seen = texts.select(F.explode(F.concat(F.array(F.lit("")), present)).alias("word"))
     found = {r["word"]: r["count"] for r in seen.groupBy("word").count().collect()}
     total = found.pop("", 0)
-    return {w: math.log((total + 1) / (found.get(w, 0) + 1)) for w in vocabulary}
+    return {w: math.log((total + 1) / found[w]) if w in found else 0.0 for w in vocabulary}
 
 
 def _places(words: Column, phrase: str) -> Column:
