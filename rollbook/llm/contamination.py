@@ -23,7 +23,7 @@ WINDOW_WORDS = 10
 # Benchmark text that is searched for at once; a larger benchmark takes several passes.
 PASS_BYTES = 32 << 20
 # Corpus text that one suffix array covers.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 
 MATCH = StructType(
     [

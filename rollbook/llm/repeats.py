@@ -23,7 +23,7 @@ REPEATED_BYTES = 400
 # Bytes of the strings whose smallest hash anchors a window.
 ANCHOR_BYTES = 32
 # Bytes of text that one transform should hold.
-TRANSFORM_BYTES = 4 << 20
+TRANSFORM_BYTES = 2 << 20
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
