@@ -1,8 +1,9 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles.
 
 The join is a sparse product of the document-by-shingle incidence matrix with its transpose, done
-in blocks of shingles. Two sets can only reach the similarity bound if they share one of their
-``size - ceil(bound * size) + 1`` rarest shingles, so only those entries enter the product.
+in blocks. Two sets can only reach the similarity bound if they share one of their
+``size - ceil(bound * size) + 1`` rarest shingles, so a block holds sets that share one. Overlap
+counts add up inside a block, and only what is similar enough leaves it.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ SKETCH_WIDTH = 1 << 21
 SKETCH_SLICE = 1 << 16
 # Incidence entries (16 bytes each) that one block of shingles should hold.
 BLOCK_ENTRIES = 2_000_000
-# How finely a shingle's place in its set, rarest first, is kept: this many steps to the whole.
-DEPTH = 1000
-# Times that classes outside a list's main group are compared with that group alone.
-ATTACHING_STEPS = 2
+# What a tile of the product holds: half as many sets, and half as many shingles in all, make one
+# part of a list, and two parts meet in a tile.
+PART_SETS = 1000
+PART_SHINGLES = 1_000_000
+# Shingles whose overlaps are counted at once.
+PRODUCT_COLUMNS = 2048
 
 
 def _classes(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +103,6 @@ def _rare_entries(ranks: np.ndarray, blocks: int, percent: int):
             order = np.argsort(key, kind="stable")
             place = np.arange(values.size) - np.repeat(bounds[:-1], sizes)
             keep = place < np.repeat(sizes + (-percent * sizes // 100) + 1, sizes)
-            depth = (place * DEPTH // np.maximum(np.repeat(sizes, sizes), 1))[keep]
             values = values[order][keep]
             classes = np.repeat(classes, sizes)[keep]
             block = (mix(values) % np.uint64(blocks)).astype(np.int64)
@@ -114,126 +116,113 @@ def _rare_entries(ranks: np.ndarray, blocks: int, percent: int):
                         pa.array(full, pa.int32()),
                         binary_column(values[order], ends),
                         binary_column(classes[order], ends),
-                        binary_column(np.minimum(depth, 255)[order].astype(np.uint8), ends),
                     ],
-                    ["block", "shingles", "classes", "depths"],
+                    ["block", "shingles", "classes"],
                 )
 
     return entries
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Within one block: the sets that share a rare shingle, listed once per distinct list.
-
-    ``depth`` is the shingle's place in each set. Of equal lists the least places are kept; they
-    belong to one shingle, since all sets have their shingles in the same order.
-    """
-    shingles, classes, depths = (
-        np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-        for name, kind in (("shingles", np.uint64), ("classes", np.uint64), ("depths", np.uint8))
+    """Within one block: the sets that share a rare shingle, listed once per distinct list."""
+    shingles, classes = (
+        np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column(name)])
+        for name in ("shingles", "classes")
     )
     order = np.lexsort((classes, shingles))
-    shingles, classes, depths = shingles[order], classes[order], depths[order]
+    shingles, classes = shingles[order], classes[order]
     fresh = np.ones(shingles.size, dtype=bool)
     fresh[1:] = (shingles[1:] != shingles[:-1]) | (classes[1:] != classes[:-1])
-    shingles, classes, depths = shingles[fresh], classes[fresh], depths[fresh]
+    shingles, classes = shingles[fresh], classes[fresh]
     starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
     sizes = np.diff(np.append(starts, shingles.size))
     names = np.add.reduceat(mix(classes), starts)
-    total = np.add.reduceat(depths.astype(np.int64), starts)
-    order = np.lexsort((total, names))
-    order = order[sizes[order] > 1]
-    first = np.ones(order.size, dtype=bool)
-    first[1:] = names[order][1:] != names[order][:-1]
     picked = np.zeros(starts.size, dtype=bool)
-    picked[order[first]] = True
-    rows = np.repeat(picked, sizes)
-    columns = np.repeat(names, sizes), np.repeat(classes[starts], sizes), classes
+    picked[np.unique(names, return_index=True)[1]] = True
+    rows = np.repeat(picked & (sizes > 1), sizes)
     return pa.table(
-        [*(signed(c[rows]) for c in columns), pa.array(depths[rows].astype(np.int32))],
-        names=["list", "hub", "class", "depth"],
+        [signed(np.repeat(names, sizes)[rows]), signed(classes[rows])], names=["list", "class"]
     )
 
 
-def _overlaps(percent: int):
-    """Keep the pairs whose whole shingle sets reach the similarity bound."""
-
-    def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in text_blocks([batch], "text"):
-                one, ends = shingle_sets(data, offsets, SHINGLE_WORDS)
-                keep = np.zeros(rows.num_rows, dtype=bool)
-                done = 0
-                for part, data2, offsets2 in text_blocks([rows], "other_text"):
-                    two, ends2 = shingle_sets(data2, offsets2, SHINGLE_WORDS)
-                    for k in range(part.num_rows):
-                        x = one[ends[done + k] : ends[done + k + 1]]
-                        y = two[ends2[k] : ends2[k + 1]]
-                        common = np.intersect1d(x, y, assume_unique=True).size
-                        keep[done + k] = 100 * common >= percent * (x.size + y.size - common) > 0
-                    done += part.num_rows
-                yield rows.select(["a", "b"]).filter(pa.array(keep))
-
-    return linked
-
-
-def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes that are similar enough, by their whole sets."""
-    one = texts.select(F.col("class").alias("a"), "n_shingles", "text")
-    two = texts.select(
-        F.col("class").alias("b"),
-        F.col("n_shingles").alias("other_size"),
-        F.col("text").alias("other_text"),
-    )
-    sizes = texts.select(F.col("class").alias("b"), F.col("n_shingles").alias("size_b"))
-    smaller, larger = F.least("n_shingles", "size_b"), F.greatest("n_shingles", "size_b")
-    near = (
-        pairs.join(sizes, "b")
-        .join(one, "a")
-        .where(smaller * 100 >= larger * percent)
-        .select("a", "b", "text")
-    )
-    return near.join(two, "b").select("a", "b", "text", "other_text").mapInArrow(
-        _overlaps(percent), "a long, b long"
-    )
+def _class_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's class and its whole shingle set."""
+    for _, data, offsets in text_blocks(batches, "text"):
+        values, bounds = shingle_sets(data, offsets, SHINGLE_WORDS)
+        sizes, classes = _classes(values, bounds)
+        yield pa.RecordBatch.from_arrays(
+            [signed(classes), pa.array(sizes, pa.int64()), binary_column(values, bounds)],
+            ["class", "n_shingles", "shingles"],
+        )
 
 
-def _closest(leads: DataFrame) -> DataFrame:
-    """For each class, the one lead that it shares the most lists with."""
-    shared = leads.groupBy("class", "lead").agg(F.count(F.lit(1)).alias("n"))
-    best = shared.groupBy("class").agg(F.max_by("lead", F.struct("n", "lead")).alias("lead"))
-    return best.select(F.col("class").alias("a"), F.col("lead").alias("b"))
+def overlap_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share: their incidence matrix times its transpose."""
+    values = np.concatenate(sets)
+    owner = np.repeat(np.arange(len(sets)), [x.size for x in sets])
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    same = np.concatenate([[False], values[1:] == values[:-1], [False]])
+    # A shingle that one set has alone adds nothing.
+    shared = same[1:] | same[:-1]
+    column, owner = np.cumsum(~same[:-1] & shared)[shared] - 1, owner[shared]
+    columns = int(column[-1]) + 1 if column.size else 0
+    total = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for first in range(0, columns, PRODUCT_COLUMNS):
+        width = min(PRODUCT_COLUMNS, columns - first)
+        low, high = np.searchsorted(column, (first, first + width))
+        block = np.zeros((len(sets), width), dtype=np.float32)
+        block[owner[low:high], column[low:high] - first] = 1
+        total += block @ block.T
+    return total
 
 
-def _split_lists(lists: DataFrame, group: DataFrame) -> DataFrame:
-    """The lists whose classes are in more than one group so far, with those groups."""
-    labelled = lists.join(group, F.col("class") == F.col("node"), "left").select(
-        "list", "class", "depth", F.coalesce("component", "class").alias("group")
-    )
-    ends = labelled.groupBy("list").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    return labelled.join(ends.where(F.col("low") != F.col("high")).select("list"), "list")
-
-
-def _close_pairs(apart: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups in one list that may still reach the similarity bound."""
-    one, two = apart.alias("one"), members.alias("two")
-    size_one, size_two = F.col("one.n_shingles"), F.col("two.n_shingles")
-    # The first shingle that two sets share leaves at most the later ones of each to overlap.
-    room = [F.col(f"{k}.n_shingles") * (DEPTH - F.col(f"{k}.depth")) for k in ("one", "two")]
-    near = (
-        (F.col("one.list") == F.col("two.list"))
-        & (F.col("one.group") != F.col("two.group"))
-        & (F.least(size_one, size_two) * 100 >= F.greatest(size_one, size_two) * percent)
-        & (F.least(*room) * (100 + percent) >= (size_one + size_two) * percent * DEPTH)
-    )
-    return (
-        one.join(two, near)
-        .select(
-            F.greatest("one.class", "two.class").alias("a"),
-            F.least("one.class", "two.class").alias("b"),
-        )
-        .distinct()
-    )
+def _first_reached(links: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix, the first row that links lead to."""
+    first = np.full(len(links), -1)
+    for k in range(len(links)):
+        front = np.array([k]) if first[k] < 0 else np.zeros(0, dtype=np.int64)
+        while front.size:
+            first[front] = k
+            front = np.flatnonzero(links[front].any(axis=0) & (first < 0))
+    return first
+
+
+def _similar_classes(percent: int):
+    """Within each tile: the classes that links join, each with the first one of its group."""
+
+    def join(table: pa.Table) -> pa.Table:
+        tiles, classes = (table.column(name).to_numpy() for name in ("tile", "class"))
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
+        order = np.lexsort((classes, tiles))
+        cuts = np.flatnonzero(np.diff(tiles[order])) + 1
+        found = [np.zeros((2, 0), dtype=np.int64)]
+        for rows in np.split(order, cuts):
+            sizes = np.array([sets[k].size for k in rows])
+            least = percent * (sizes[:, None] + sizes[None, :])
+            links = overlap_counts([sets[k] for k in rows]) * (100.0 + percent) >= least
+            first = _first_reached(links)
+            joined = first != np.arange(rows.size)
+            found.append(np.stack([classes[rows][joined], classes[rows][first[joined]]]))
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return join
+
+
+def _tiles(lists: DataFrame) -> DataFrame:
+    """The tiles that each class of a list takes part in; any two of its classes meet in one.
+
+    A long list is cut into parts, and each two parts form a tile.
+    """
+    share = F.greatest(F.count(F.lit(1)) / PART_SETS, F.sum("n_shingles") / PART_SHINGLES)
+    sizes = lists.groupBy("list").agg(F.when(share > 2, F.ceil(share)).otherwise(1).alias("parts"))
+    part = F.pmod(F.xxhash64("class", "list"), F.col("parts"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    others = F.when(F.col("parts") > 1, F.filter(every, lambda x: x != part)).otherwise(every)
+    cut = lists.join(sizes, "list").select("*", part.alias("part"), F.explode(others).alias("partner"))
+    tile = F.xxhash64("list", F.least("part", "partner"), F.greatest("part", "partner"))
+    return cut.select(tile.alias("tile"), "class", "n_shingles")
 
 
 def similar_groups(
@@ -251,11 +240,9 @@ def similar_groups(
     1. documents with equal sets form one class, so copies cost nothing further;
     2. each class's rarest shingles (by a count over the whole corpus, kept in a sketch of fixed
        size) are gathered in blocks, which list the classes that share a shingle;
-    3. every listed class is compared with one other, the first class of most of its lists, by
-       overlap counts over the whole sets, and where that leaves a list split, with one class of
-       its main group; this joins masses of near copies without forming all their pairs;
-    4. classes that a list still leaves in different groups are then compared pairwise, if their
-       sizes and the shared shingle's places in both sets leave room for enough overlap.
+    3. long lists are cut into tiles of bounded size;
+    4. each tile counts the overlaps of whole sets and joins the classes that are similar enough.
+       It returns one row per joined class, so masses of near copies never become pairs.
 
     A NULL or empty text has no shingles and is its own group. Repeated rows stay, each with the
     same group. Other columns are ignored; an empty table gives no rows.
@@ -278,34 +265,33 @@ def similar_groups(
         docs.select("text")
         .mapInArrow(
             _rare_entries(ranks, blocks, percent),
-            "block int, shingles binary, classes binary, depths binary",
+            "block int, shingles binary, classes binary",
         )
         .groupBy("block")
-        .applyInArrow(_shared, "list long, hub long, class long, depth int"),
+        .applyInArrow(_shared, "list long, class long"),
         "shingle-lists",
     )
-    classes = sets.groupBy("class", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
-    wanted = classes.join(lists.select("class").distinct(), "class", "left_semi")
-    texts = stored(docs.join(wanted, "doc_id").dropDuplicates(["class"]), "shingle-texts")
-
-    leads = lists.where(F.col("hub") != F.col("class")).select("class", F.col("hub").alias("lead"))
-    known = texts.select("class", "n_shingles")
-    links = stored(_links(_closest(leads), texts, percent), "near-links")
-    for last in (False,) * ATTACHING_STEPS + (True,):
-        group = components(links)
-        members = stored(_split_lists(lists, group).join(known, "class"), "split-lists")
-        sizes = members.groupBy("list", "group").agg(
-            F.count(F.lit(1)).alias("n"), F.min("class").alias("lead")
-        )
-        main = sizes.groupBy("list").agg(
-            F.max_by(F.struct("group", "lead"), F.struct("n", "group")).alias("main")
-        )
-        apart = members.join(main, "list").where(F.col("group") != F.col("main.group"))
-        if last:
-            pairs = _close_pairs(apart, members, percent)
-        else:
-            pairs = _closest(apart.select("class", F.col("main.lead").alias("lead")))
-        links = links.union(stored(_links(pairs, texts, percent), "near-links"))
+    # One document stands for each class. Its id may be NULL or belong to other texts too.
+    key = F.coalesce("doc_id", F.lit(-(2**63)).cast("long")).alias("key")
+    classes = sets.select("class", key).groupBy("class").agg(F.min("key").alias("key"))
+    wanted = classes.join(lists.select("class").distinct(), "class").select("key").distinct()
+    whole = stored(
+        docs.select(key, "text")
+        .join(wanted, "key", "left_semi")
+        .select("text")
+        .mapInArrow(_class_sets, "class long, n_shingles long, shingles binary")
+        .dropDuplicates(["class"]),
+        "shingle-sets",
+    )
+    tiles = stored(_tiles(lists.join(whole.select("class", "n_shingles"), "class")), "tiles")
+    volume = tiles.agg(F.sum("n_shingles")).first()[0] or 0
+    bins = max(shuffle_partitions(spark), int(volume) // PART_SHINGLES + 1)
+    links = (
+        tiles.select("tile", "class")
+        .join(whole.select("class", "shingles"), "class")
+        .groupBy(F.pmod("tile", F.lit(bins)).alias("bin"))
+        .applyInArrow(_similar_classes(percent), "a long, b long")
+    )
     group = components(links)
 
     named = sets.join(group, F.col("class") == F.col("node"), "left").select(
