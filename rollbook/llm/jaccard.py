@@ -44,7 +44,7 @@ def _classes(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document, then the task's shingle counts in slices."""
-    names = ["doc_id", "n_shingles", "class", "slice", "counts"]
+    names = ["doc_id", "id", "mark", "n_shingles", "class", "slice", "counts"]
     counts = np.zeros(SKETCH_WIDTH, dtype=np.uint32)
     for rows, data, offsets in text_blocks(batches, "text"):
         values, bounds = shingle_sets(data, offsets, SHINGLE_WORDS)
@@ -57,13 +57,13 @@ def _profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
         empty = pa.nulls(rows.num_rows, pa.int32()), pa.nulls(rows.num_rows, pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [rows.column(0), pa.array(sizes, pa.int64()), signed(classes), *empty], names
+            [*rows.columns[:3], pa.array(sizes, pa.int64()), signed(classes), *empty], names
         )
     for k in range(SKETCH_WIDTH // SKETCH_SLICE):
         part = counts[k * SKETCH_SLICE : (k + 1) * SKETCH_SLICE]
         if part.any():
             none = pa.nulls(1, pa.int64())
-            cells = [none, none, none, pa.array([k], pa.int32()), pa.array([part.tobytes()])]
+            cells = [*[none] * 5, pa.array([k], pa.int32()), pa.array([part.tobytes()])]
             yield pa.RecordBatch.from_arrays(cells, names)
 
 
@@ -124,7 +124,7 @@ def _rare_entries(ranks: np.ndarray, blocks: int, percent: int):
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Within one block: the sets that share a rare shingle, listed once per distinct list."""
+    """Within one block: the sets that share a rare shingle, listed under the least of them."""
     shingles, classes = (
         np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column(name)])
         for name in ("shingles", "classes")
@@ -136,24 +136,13 @@ def _shared(table: pa.Table) -> pa.Table:
     shingles, classes = shingles[fresh], classes[fresh]
     starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
     sizes = np.diff(np.append(starts, shingles.size))
-    names = np.add.reduceat(mix(classes), starts)
-    picked = np.zeros(starts.size, dtype=bool)
-    picked[np.unique(names, return_index=True)[1]] = True
-    rows = np.repeat(picked & (sizes > 1), sizes)
-    return pa.table(
-        [signed(np.repeat(names, sizes)[rows]), signed(classes[rows])], names=["list", "class"]
-    )
-
-
-def _class_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's class and its whole shingle set."""
-    for _, data, offsets in text_blocks(batches, "text"):
-        values, bounds = shingle_sets(data, offsets, SHINGLE_WORDS)
-        sizes, classes = _classes(values, bounds)
-        yield pa.RecordBatch.from_arrays(
-            [signed(classes), pa.array(sizes, pa.int64()), binary_column(values, bounds)],
-            ["class", "n_shingles", "shingles"],
-        )
+    rows = np.repeat(sizes > 1, sizes)
+    pairs = np.stack([np.repeat(classes[starts], sizes)[rows], classes[rows]])
+    order = np.lexsort(pairs[::-1])
+    pairs = pairs[:, order]
+    fresh = np.ones(order.size, dtype=bool)
+    fresh[1:] = (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)
+    return pa.table([signed(x[fresh]) for x in pairs], names=["list", "class"])
 
 
 def overlap_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -193,7 +182,10 @@ def _similar_classes(percent: int):
 
     def join(table: pa.Table) -> pa.Table:
         tiles, classes = (table.column(name).to_numpy() for name in ("tile", "class"))
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
+        sets: list[np.ndarray] = []
+        for _, data, offsets in text_blocks(table.to_batches(), "text"):
+            values, bounds = shingle_sets(data, offsets, SHINGLE_WORDS)
+            sets += np.split(values, bounds[1:-1])
         order = np.lexsort((classes, tiles))
         cuts = np.flatnonzero(np.diff(tiles[order])) + 1
         found = [np.zeros((2, 0), dtype=np.int64)]
@@ -222,7 +214,7 @@ def _tiles(lists: DataFrame) -> DataFrame:
     others = F.when(F.col("parts") > 1, F.filter(every, lambda x: x != part)).otherwise(every)
     cut = lists.join(sizes, "list").select("*", part.alias("part"), F.explode(others).alias("partner"))
     tile = F.xxhash64("list", F.least("part", "partner"), F.greatest("part", "partner"))
-    return cut.select(tile.alias("tile"), "class", "n_shingles")
+    return cut.select(tile.alias("tile"), "class", "n_shingles", "one")
 
 
 def similar_groups(
@@ -239,7 +231,8 @@ def similar_groups(
 
     1. documents with equal sets form one class, so copies cost nothing further;
     2. each class's rarest shingles (by a count over the whole corpus, kept in a sketch of fixed
-       size) are gathered in blocks, which list the classes that share a shingle;
+       size) are gathered in blocks, which list the classes that share a shingle; lists with the
+       same least class are one;
     3. long lists are cut into tiles of bounded size;
     4. each tile counts the overlaps of whole sets and joins the classes that are similar enough.
        It returns one row per joined class, so masses of near copies never become pairs.
@@ -249,15 +242,19 @@ def similar_groups(
     """
     spark = docs.sparkSession
     docs = docs.select(
-        F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")
+        F.col(id_column).cast("long").alias("doc_id"),
+        F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63)).cast("long")).alias("id"),
+        F.xxhash64(text_column).alias("mark"),
+        F.col(text_column).alias("text"),
     )
     profile = stored(
         docs.mapInArrow(
-            _profile, "doc_id long, n_shingles long, class long, slice int, counts binary"
+            _profile,
+            "doc_id long, id long, mark long, n_shingles long, class long, slice int, counts binary",
         ),
         "shingle-profile",
     )
-    sets = profile.where(F.col("slice").isNull()).select("doc_id", "n_shingles", "class")
+    sets = profile.where(F.col("slice").isNull()).drop("slice", "counts")
     counts = _frequencies(profile.where(F.col("slice").isNotNull()).select("slice", "counts"))
     blocks = max(shuffle_partitions(spark), int(counts.sum()) // (4 * BLOCK_ENTRIES) + 1)
     ranks = np.minimum(16 * np.log2(counts + 1.0), 4095).astype(np.uint16)
@@ -270,25 +267,17 @@ def similar_groups(
         .groupBy("block")
         .applyInArrow(_shared, "list long, class long"),
         "shingle-lists",
-    )
+    ).distinct()
     # One document stands for each class. Its id may be NULL or belong to other texts too.
-    key = F.coalesce("doc_id", F.lit(-(2**63)).cast("long")).alias("key")
-    classes = sets.select("class", key).groupBy("class").agg(F.min("key").alias("key"))
-    wanted = classes.join(lists.select("class").distinct(), "class").select("key").distinct()
-    whole = stored(
-        docs.select(key, "text")
-        .join(wanted, "key", "left_semi")
-        .select("text")
-        .mapInArrow(_class_sets, "class long, n_shingles long, shingles binary")
-        .dropDuplicates(["class"]),
-        "shingle-sets",
-    )
-    tiles = stored(_tiles(lists.join(whole.select("class", "n_shingles"), "class")), "tiles")
+    classes = sets.groupBy("class", "n_shingles").agg(F.min(F.struct("id", "mark")).alias("one"))
+    tiles = stored(_tiles(lists.join(classes, "class")), "tiles")
     volume = tiles.agg(F.sum("n_shingles")).first()[0] or 0
     bins = max(shuffle_partitions(spark), int(volume) // PART_SHINGLES + 1)
+    wanted = tiles.groupBy("one.id", "one.mark", "class").agg(F.collect_set("tile").alias("tiles"))
     links = (
-        tiles.select("tile", "class")
-        .join(whole.select("class", "shingles"), "class")
+        docs.join(wanted, ["id", "mark"])
+        .dropDuplicates(["id", "mark"])
+        .select(F.explode("tiles").alias("tile"), "class", "text")
         .groupBy(F.pmod("tile", F.lit(bins)).alias("bin"))
         .applyInArrow(_similar_classes(percent), "a long, b long")
     )
