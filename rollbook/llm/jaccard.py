@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.components import components
@@ -202,10 +202,11 @@ def _similar_classes(percent: int):
     return join
 
 
-def _tiles(lists: DataFrame) -> DataFrame:
+def _tiles(lists: DataFrame, percent: int) -> DataFrame:
     """The tiles that each class of a list takes part in; any two of its classes meet in one.
 
-    A long list is cut into parts, and each two parts form a tile.
+    A long list is cut into parts, and each two parts form a tile. A class whose size fits no other
+    class of its tile can't be similar to any and stays out.
     """
     share = F.greatest(F.count(F.lit(1)) / PART_SETS, F.sum("n_shingles") / PART_SHINGLES)
     sizes = lists.groupBy("list").agg(F.when(share > 2, F.ceil(share)).otherwise(1).alias("parts"))
@@ -214,7 +215,12 @@ def _tiles(lists: DataFrame) -> DataFrame:
     others = F.when(F.col("parts") > 1, F.filter(every, lambda x: x != part)).otherwise(every)
     cut = lists.join(sizes, "list").select("*", part.alias("part"), F.explode(others).alias("partner"))
     tile = F.xxhash64("list", F.least("part", "partner"), F.greatest("part", "partner"))
-    return cut.select(tile.alias("tile"), "class", "n_shingles", "one")
+    size, by_size = F.col("n_shingles"), Window.partitionBy("tile").orderBy("n_shingles")
+    fits = (F.lag(size).over(by_size) * 100 >= size * percent) | (
+        size * 100 >= F.lead(size).over(by_size) * percent
+    )
+    tiled = cut.select(tile.alias("tile"), "class", "n_shingles", "one")
+    return tiled.withColumn("fits", fits).where("fits").drop("fits")
 
 
 def similar_groups(
@@ -270,7 +276,7 @@ def similar_groups(
     ).distinct()
     # One document stands for each class. Its id may be NULL or belong to other texts too.
     classes = sets.groupBy("class", "n_shingles").agg(F.min(F.struct("id", "mark")).alias("one"))
-    tiles = stored(_tiles(lists.join(classes, "class")), "tiles")
+    tiles = stored(_tiles(lists.join(classes, "class"), percent), "tiles")
     volume = tiles.agg(F.sum("n_shingles")).first()[0] or 0
     bins = max(shuffle_partitions(spark), int(volume) // PART_SHINGLES + 1)
     wanted = tiles.groupBy("one.id", "one.mark", "class").agg(F.collect_set("tile").alias("tiles"))
