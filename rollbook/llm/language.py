@@ -3,11 +3,14 @@
 Two texts are as similar as the character n-grams of several lengths that both contain (a blended
 spectrum, by presence). Ridge regression in that kernel, one language against the rest, is fitted
 through a few landmark texts (the Nystrom approximation).
+
+The regression only tells the learned languages apart. Whether a text is in any of them is judged by
+how common its n-grams are among the texts of the learned languages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +28,12 @@ LANDMARKS_PER_LANGUAGE = 64
 # Hashed n-grams of 1 to 3 bytes; a text's presence vector has one bit for each.
 SPECTRUM = (1, 2, 3)
 DIMENSIONS = 1 << 14
+# Shorter n-grams are common in many languages and say little about an unknown one.
+TELLING = SPECTRUM[-1:]
+# An n-gram counts as occurring in this share of a language's texts at least.
+RARE = 0.02
+# A text is taken to hold so many familiar n-grams besides its own, so a few odd ones say little.
+ASSUMED_FAMILIAR = 8
 RIDGE = 0.1
 UNDETERMINED = "und"
 # Texts whose presence vectors form one matrix.
@@ -39,29 +48,52 @@ _PLAIN = np.where(
 ).astype(np.uint32)
 
 
-def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each text, which n-grams of its bytes occur in it (texts by dimensions, 0 or 1)."""
-    rows = np.zeros((offsets.size - 1, DIMENSIONS), dtype=np.uint8)
-    flat = rows.reshape(-1)
-    base = np.repeat(np.arange(offsets.size - 1) * DIMENSIONS, np.diff(offsets))
+def _grams(
+    data: np.ndarray, offsets: np.ndarray, sizes: Sequence[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The n-grams of each size: their texts, their slots, and whether they end in a letter."""
+    owner = np.repeat(np.arange(offsets.size - 1), np.diff(offsets))
     ends = np.repeat(offsets[1:], np.diff(offsets))
     plain = _PLAIN[data]
     gram = np.zeros(data.size, dtype=np.uint32)
-    for n in range(1, max(SPECTRUM) + 1):
+    for n in range(1, max(sizes) + 1):
         size = data.size - n + 1
         if size <= 0:
             break
         gram = (gram[:size] << np.uint32(8)) | plain[n - 1 :]
-        if n in SPECTRUM:
+        if n in sizes:
             slot = ((gram + np.uint32(n << 24)) * np.uint32(2654435761)) >> np.uint32(18)
             whole = np.arange(n, size + n) <= ends[:size]
-            flat[(base[:size] + slot)[whole]] = 1
+            yield owner[:size][whole], slot[whole], plain[n - 1 :][whole] != 32
+
+
+def presence(
+    data: np.ndarray, offsets: np.ndarray, sizes: Sequence[int] = SPECTRUM
+) -> np.ndarray:
+    """For each text, which n-grams of its bytes occur in it (texts by dimensions, 0 or 1)."""
+    rows = np.zeros((offsets.size - 1, DIMENSIONS), dtype=np.uint8)
+    for owner, slot, _ in _grams(data, offsets, sizes):
+        rows.reshape(-1)[owner * DIMENSIONS + slot] = 1
     return rows
 
 
+def _commonness(texts: np.ndarray) -> np.ndarray:
+    """How common each n-gram is among one language's texts (presence vectors), as a logarithm.
+
+    0 is the average over the n-grams of one text as they occur in the others. A single text can't
+    tell what is common; then every n-gram has the value 0.
+    """
+    if len(texts) < 2:
+        return np.zeros(texts.shape[1])
+    count = texts.sum(axis=0, dtype=np.float64)
+    others = np.log(np.maximum((count - 1) / (len(texts) - 1), RARE))
+    usual = (count * others).sum() / max(count.sum(), 1)
+    return np.log(np.maximum(count / len(texts), RARE)) - usual
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Learned languages and one weight per n-gram and language.
+    """Learned languages, one weight per n-gram and language, and how common each n-gram is.
 
     The landmarks' kernel weights are multiplied into ``weights``, which gives the same scores as
     comparing a text with each landmark.
@@ -69,6 +101,7 @@ class LanguageModel:
 
     languages: tuple[str, ...]
     weights: np.ndarray
+    common: np.ndarray
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Regression values of each text for each language, about 1 for its own and -1 else."""
@@ -80,16 +113,32 @@ class LanguageModel:
             out[k : k + MATRIX_ROWS] = (rows @ self.weights) / norm
         return out
 
+    def familiarity(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """How common each text's n-grams are where they are most common, as a geometric mean.
+
+        About 1 for a text in learned languages, also in several of them and whatever its length,
+        and far less for one in an unknown language, which has many n-grams that none of them has.
+        """
+        total = np.zeros(offsets.size - 1)
+        number = np.full(total.size, float(ASSUMED_FAMILIAR))
+        for owner, slot, lettered in _grams(data, offsets, TELLING):
+            owner, slot = owner[lettered], slot[lettered]
+            total += np.bincount(owner, self.common[slot], total.size)
+            number += np.bincount(owner, minlength=total.size)
+        return np.exp(total / number)
+
 
 def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Language and presence bits of the sampled texts."""
+    """Language and presence bits of the sampled texts, for all n-grams and the telling ones."""
     for batch in batches:
         for rows, data, offsets in text_blocks([batch], "text"):
-            bits = np.packbits(presence(data, offsets), axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array([b.tobytes() for b in bits], pa.binary())],
-                ["lang", "bits"],
-            )
+            both = [np.packbits(presence(data, offsets, s), axis=1) for s in (SPECTRUM, TELLING)]
+            bits = [pa.array([b.tobytes() for b in part], pa.binary()) for part in both]
+            yield pa.RecordBatch.from_arrays([rows.column(0), *bits], ["lang", "bits", "telling"])
+
+
+def _unpacked(bits: list[bytes]) -> np.ndarray:
+    return np.unpackbits(np.array([np.frombuffer(b, np.uint8) for b in bits]), axis=1)
 
 
 def fit_languages(
@@ -112,12 +161,13 @@ def fit_languages(
         .where(F.col("turn") <= SAMPLE_PER_LANGUAGE)
         .select("lang", "text")
     )
-    rows = sorted(map(tuple, sample.mapInArrow(_packed, "lang string, bits binary").collect()))
+    packed = sample.mapInArrow(_packed, "lang string, bits binary, telling binary")
+    rows = sorted(map(tuple, packed.collect()))
     if not rows:
-        return LanguageModel((), np.zeros((DIMENSIONS, 0), dtype=np.float32))
-    names = np.array([lang for lang, _ in rows])
-    texts = np.unpackbits(np.array([np.frombuffer(b, np.uint8) for _, b in rows]), axis=1)
-    texts = texts.astype(np.float32)
+        nothing = np.zeros((DIMENSIONS, 0), dtype=np.float32)
+        return LanguageModel((), nothing, np.zeros(DIMENSIONS, dtype=np.float32))
+    names = np.array([lang for lang, _, _ in rows])
+    texts = _unpacked([bits for _, bits, _ in rows]).astype(np.float32)
     texts /= np.sqrt(texts.sum(axis=1, keepdims=True))
     languages = tuple(sorted(set(names.tolist())))
     chosen = [np.flatnonzero(names == lang)[:LANDMARKS_PER_LANGUAGE] for lang in languages]
@@ -127,20 +177,30 @@ def fit_languages(
     target = np.where(names[:, None] == np.array(languages)[None, :], 1.0, -1.0)
     among += 1e-6 * np.eye(len(among))
     solved = np.linalg.solve(across.T @ across + RIDGE * among, across.T @ target)
-    return LanguageModel(languages, (landmarks.T @ solved).astype(np.float32))
+    telling = _unpacked([bits for _, _, bits in rows])
+    common = np.max([_commonness(telling[names == lang]) for lang in languages], axis=0)
+    weights = (landmarks.T @ solved).astype(np.float32)
+    return LanguageModel(languages, weights, common.astype(np.float32))
 
 
 def identify_languages(
     docs: DataFrame, model: LanguageModel, text_column: str = "text"
 ) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) from each whole text.
+    """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``familiarity`` from each whole text.
+
+    ``score`` compares the learned languages with each other. ``familiarity`` tells whether the
+    text is in any of them at all: see :meth:`LanguageModel.familiarity`.
 
-    A NULL text or one without a letter is ``und`` with score 0, as is every text if the model
-    knows no language. Columns of these names are replaced; all others pass through. Ties go to
-    the language that sorts first.
+    A NULL text or one without a letter is ``und`` with score and familiarity 0. If the model knows
+    no language, every text is ``und`` with score 0. Columns of these names are replaced; all others pass through.
+    Ties go to the language that sorts first.
     """
-    rest = docs.drop("lang_pred", "score")
-    made = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+    rest = docs.drop("lang_pred", "score", "familiarity")
+    made = [
+        StructField("lang_pred", StringType()),
+        StructField("score", DoubleType()),
+        StructField("familiarity", DoubleType()),
+    ]
     schema = StructType([*rest.schema.fields, *made])
 
     def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,10 +209,12 @@ def identify_languages(
             scores = model.scores(data, offsets)
             best = scores.argmax(axis=1) if model.languages else np.zeros(rows.num_rows, int)
             score = scores.max(axis=1) if model.languages else np.full(rows.num_rows, -1.0)
+            familiar = model.familiarity(data, offsets)
             columns = [
                 *rows.columns,
                 pa.array(names[best], pa.string()),
                 pa.array(np.clip((score + 1) / 2, 0, 1).astype(np.float64)),
+                pa.array(familiar),
             ]
             yield pa.RecordBatch.from_arrays(columns, schema.fieldNames())
 
@@ -161,6 +223,7 @@ def identify_languages(
         {
             "lang_pred": F.when(lettered, F.col("lang_pred")).otherwise(UNDETERMINED),
             "score": F.when(lettered, F.col("score")).otherwise(0.0),
+            "familiarity": F.when(lettered, F.col("familiarity")).otherwise(0.0),
         }
     )
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from rollbook.llm.contamination import find_benchmark_text, without_benchmark_text
 from rollbook.llm.jaccard import similar_groups
 from rollbook.llm.language import fit_languages, identify_languages
@@ -207,6 +208,22 @@ def test_language_of_held_out_texts(spark, data_root):
     assert [got[k] for k in (1, 2, 3)] == ["und"] * 3 and got[4] in model.languages
 
 
+def test_texts_in_unknown_languages_go(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    # Made up for the test: two languages that no document teaches, and random letters.
+    letters = np.random.default_rng(5).choice(list("abcdefghijklmnopqrstuvwxyz    "), 600)
+    unknown = [
+        (-1, "Talvella järvi jäätyy, ja lapset luistelevat sen yli kouluun joka aamu. " * 2, None),
+        (-2, "Зимой озеро замерзает, и дети каждое утро идут по льду в школу.", None),
+        (-3, "".join(letters), None),
+    ]
+    mixed = lettered.union(spark.createDataFrame(unknown, lettered.schema))
+    kept = known_language(spark, mixed, "")
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() == lettered.count()
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [(1, "a")]).where("doc_id > 1")
     benchmark = spark.createDataFrame([], "item_id long, text string")
