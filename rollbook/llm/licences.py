@@ -1,7 +1,7 @@
 """Licence notices in documents, found through their rarest words.
 
-A table lists where each template's rarest words stand in it. A document's rarest licence words
-are looked up there; a notice is present where several of them stand at the same distances as in
+A table lists where each template's rarest words stand in it. All of these words that a document
+has are looked up there; a notice is present where several of them stand at the same distances as in
 the template, and its key phrase follows word for word. Everything is a DataFrame expression.
 """
 
@@ -62,11 +62,9 @@ TEMPLATES = (
     ),
 )
 
-# Index words per template, how many must agree on a place, and how many of a document's rarest
-# licence words are looked up.
+# Index words per template, and how many must agree on a place.
 INDEX_WORDS = 4
 AGREEING_WORDS = 3
-LOOKED_UP_WORDS = 12
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -119,10 +117,7 @@ def _notices(words: Column, rarity: dict[str, float]) -> Column:
         for place, word in enumerate(spoken):
             if word in rare:
                 index.setdefault(word, []).append((number, place))
-    by_rarity = sorted(index, key=lambda w: (-rarity[w], w))
-    rarest = F.slice(
-        F.array_intersect(F.array(*[F.lit(w) for w in by_rarity]), words), 1, LOOKED_UP_WORDS
-    )
+    present = F.array_intersect(F.array(*[F.lit(w) for w in sorted(index)]), words)
     postings = F.create_map(
         *[
             x
@@ -171,7 +166,7 @@ def _notices(words: Column, rarity: dict[str, float]) -> Column:
         none = F.array().cast("array<string>")
         return F.when(F.size(rare) >= AGREEING_WORDS, F.array_compact(named)).otherwise(none)
 
-    return _with(rarest, labels)
+    return _with(present, labels)
 
 
 def find_licences(

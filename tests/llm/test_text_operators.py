@@ -14,7 +14,7 @@ from corpus_pipeline import known_language
 from rollbook.llm.contamination import find_benchmark_text, without_benchmark_text
 from rollbook.llm.jaccard import similar_groups
 from rollbook.llm.language import fit_languages, identify_languages
-from rollbook.llm.licences import find_licences, word_rarity
+from rollbook.llm.licences import TEMPLATES, find_licences, word_rarity
 from rollbook.llm.quality import estimate_quality, score_quality
 from rollbook.llm.repeats import long_common_prefixes, remove_repeats
 
@@ -197,6 +197,15 @@ def test_licences(spark):
     }
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    notices = [text for _, text, _ in TEMPLATES]
+    scattered = " x ".join(sorted({w for text in notices[1:] for w in text.split()}))
+    rows = [(1, " and ".join(notices)), (2, f"{scattered} {notices[0]}")]
+    docs = frame(spark, rows)
+    found = {r.doc_id: r.labels for r in find_licences(docs, word_rarity(docs)).collect()}
+    assert found == {1: sorted({label for label, _, _ in TEMPLATES}), 2: ["mit"]}
+
+
 def test_language_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held = F.col("doc_id") % 4 == 0
