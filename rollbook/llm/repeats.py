@@ -3,7 +3,9 @@
 Every window of ``length`` bytes is assigned to the smallest hash among its short byte strings, so
 equal windows always carry the same anchor wherever they stand. Stretches of text whose anchor
 occurs once are settled at once. The others meet by anchor, and a Burrows-Wheeler transform of
-those stretches tells which windows are repeated.
+those stretches tells which windows are repeated. Where an anchor has more different stretches than
+a transform should hold of one, as at the edges of a passage that very many texts share, its windows meet
+one by one instead, each by the hash of all its bytes.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ REPEATED_BYTES = 400
 ANCHOR_BYTES = 32
 # Bytes of text that one transform should hold.
 TRANSFORM_BYTES = 2 << 20
+# One anchor's different stretches may fill this part of a transform. They resemble each other, and
+# the work on common prefixes grows faster than the number of such texts.
+ANCHOR_PART = 8
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -91,6 +96,30 @@ def _stretches(length: int):
     return cut
 
 
+def _single_windows(length: int):
+    """The hash of each window of the wanted stretches, and the window's place in its stretch."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_blocks(batches, "text"):
+            lists = rows.column(rows.schema.get_field_index("wanted"))
+            wanted = lists.flatten()
+            start, windows = (wanted.field(k).to_numpy() for k in ("start", "windows"))
+            owner = np.repeat(np.arange(rows.num_rows), lists.value_lengths().to_numpy())
+            stretch = np.repeat(np.arange(start.size), windows)
+            at = np.arange(stretch.size) - np.repeat(np.cumsum(windows) - windows, windows)
+            begin = (offsets[owner] + start)[stretch] + at
+            yield pa.RecordBatch.from_arrays(
+                [
+                    wanted.field("stretch").take(pa.array(stretch)),
+                    pa.array(at, pa.int64()),
+                    signed(rolling(data).hashes(begin, begin + length)),
+                ],
+                ["stretch", "at", "window"],
+            )
+
+    return cut
+
+
 def _cut_texts(length: int):
     """The text of each wanted stretch."""
 
@@ -277,6 +306,34 @@ def _key(id_column: Column, text: Column) -> list[Column]:
     ]
 
 
+def _with_wanted(keyed: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Texts that hold the sample of any of these stretches, with the list of those."""
+    wanted = stretches.groupBy("sample.doc_id", "sample.text_key").agg(
+        F.collect_list(
+            F.struct("sample.start", "sample.windows", "sample.anchor", "stretch")
+        ).alias("wanted")
+    )
+    return keyed.join(wanted, ["doc_id", "text_key"]).select("text", "wanted")
+
+
+def _repeated_by_hash(texts: DataFrame, length: int) -> DataFrame:
+    """The runs of windows that occur more than once among the wanted stretches of ``texts``."""
+    windows = texts.mapInArrow(_single_windows(length), "stretch long, at long, window long")
+    counts = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n"))
+    again = stored(counts.where("n > 1").select("window"), "repeated-windows")
+    places = windows.join(again, "window").groupBy("stretch").agg(
+        F.sort_array(F.collect_list("at")).alias("at")
+    )
+
+    def edges(step: int) -> Column:
+        """Places without a neighbour on one side."""
+        beside = lambda k: F.when(k + step >= 0, F.get("at", k + step))
+        return F.filter("at", lambda x, k: ~F.coalesce(beside(k) == x + step, F.lit(False)))
+
+    runs = F.arrays_zip(edges(-1).alias("first"), edges(1).alias("last"))
+    return places.select("stretch", F.inline(runs).alias("first", "last"))
+
+
 def repeated_spans(
     docs: DataFrame, id_column: str, text_column: str, length: int = REPEATED_BYTES
 ) -> DataFrame:
@@ -311,16 +368,21 @@ def repeated_spans(
     )
     copies = stored(copies, "stretch-copies")
     mixed = copies.where("mixed")
-    volume = mixed.agg(F.sum(F.col("sample.windows") + length)).first()[0] or 0
+    size = F.col("sample.windows") + length
+    volumes = mixed.groupBy("sample.anchor").agg(F.sum(size).alias("volume"))
+    crowded = volumes.where(F.col("volume") > TRANSFORM_BYTES // ANCHOR_PART).select("anchor")
+    crowded = stored(crowded, "crowded-anchors")
+    by_hash = None
+    if not crowded.isEmpty():
+        same = F.col("sample.anchor") == F.col("anchor")
+        by_hash = _repeated_by_hash(
+            _with_wanted(keyed, mixed.join(crowded, same, "left_semi")), length
+        )
+        mixed = mixed.join(crowded, same, "left_anti")
+    volume = mixed.agg(F.sum(size)).first()[0] or 0
     blocks = max(shuffle_partitions(spark), int(volume) // TRANSFORM_BYTES + 1)
-    wanted = mixed.groupBy("sample.doc_id", "sample.text_key").agg(
-        F.collect_list(
-            F.struct("sample.start", "sample.windows", "sample.anchor", "stretch")
-        ).alias("wanted")
-    )
     windows = (
-        keyed.join(wanted, ["doc_id", "text_key"])
-        .select("text", "wanted")
+        _with_wanted(keyed, mixed)
         .mapInArrow(_cut_texts(length), "anchor long, stretch long, text binary")
         .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block"))
         .applyInArrow(_repeated_windows(length), "stretch long, first long, last long")
@@ -330,6 +392,8 @@ def repeated_spans(
         "stretch", F.lit(0).cast("long").alias("first"), (F.col("sample.windows") - 1).alias("last")
     )
     repeated = windows.union(whole)
+    if by_hash is not None:
+        repeated = repeated.union(by_hash)
     start = F.col("start") + F.col("first")
     end = F.col("start") + F.col("last") + F.lit(length)
     return (

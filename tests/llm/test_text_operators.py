@@ -7,10 +7,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
+from rollbook.llm import repeats
 from rollbook.llm.contamination import find_benchmark_text, without_benchmark_text
 from rollbook.llm.jaccard import similar_groups
 from rollbook.llm.language import fit_languages, identify_languages
@@ -69,8 +71,8 @@ def test_similar_groups_are_exact(spark, texts):
     assert Counter(map(tuple, got)) == Counter((i, len(s), group[i]) for i, s in sets)
 
 
-def test_repeated_bytes_are_removed_exactly(spark, texts):
-    length = 400
+def cut_by_hand(texts, length: int) -> Counter:
+    """Each text without its repeated strings: id, bytes, bytes removed, runs removed, checksum."""
     raw = [(i, (t or "").encode()) for i, t in texts]
     seen = Counter(b[k : k + length] for _, b in raw for k in range(len(b) - length + 1))
     expected = Counter()
@@ -82,6 +84,12 @@ def test_repeated_bytes_are_removed_exactly(spark, texts):
         kept = bytes(x for x, g in zip(b, gone) if not g)
         runs = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
         expected[i, len(b), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest()] += 1
+    return expected
+
+
+def test_repeated_bytes_are_removed_exactly(spark, texts):
+    length = 400
+    expected = cut_by_hand(texts, length)
     cut = remove_repeats(frame(spark, texts), length=length)
     assert set(cut.columns) == {"doc_id", "b", "n_bytes", "n_removed", "n_spans", "kept"}
     got = cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)).collect()
@@ -91,6 +99,25 @@ def test_repeated_bytes_are_removed_exactly(spark, texts):
         bytes(row.kept).decode("utf-8")
 
 
+def test_no_transform_holds_a_passage_of_very_many_texts(spark, texts, monkeypatch):
+    length, most = 400, 20_000
+    passage = " ".join(words(2, 120))
+    rows = [(100 + k, f"{' '.join(words(500 + k, 90))} {passage} {k} end") for k in range(300)]
+    find = repeats._repeated_windows(length)
+
+    def bounded(table):
+        for anchor in set(table.column("anchor").to_pylist()):
+            own = table.filter(pc.equal(table.column("anchor"), anchor))
+            assert pc.sum(pc.binary_length(own.column("text"))).as_py() <= most
+        return find(table)
+
+    monkeypatch.setattr(repeats, "TRANSFORM_BYTES", most)
+    monkeypatch.setattr(repeats, "_repeated_windows", lambda length: bounded)
+    cut = remove_repeats(frame(spark, texts + rows), length=length)
+    got = cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)).collect()
+    assert Counter(map(tuple, got)) == cut_by_hand(texts + rows, length)
+
+
 @pytest.mark.parametrize("size,symbols,least", [(60, 1, 5), (400, 2, 7), (3000, 3, 40)])
 def test_common_prefixes(size, symbols, least):
     text = np.random.default_rng(size).integers(1, symbols + 1, size).astype(np.uint16)
