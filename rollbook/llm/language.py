@@ -144,9 +144,10 @@ def _unpacked(bits: list[bytes]) -> np.ndarray:
 def fit_languages(
     labelled: DataFrame, text_column: str = "text", language_column: str = "lang"
 ) -> LanguageModel:
-    """Fit a model on up to ``SAMPLE_PER_LANGUAGE`` texts of each language.
+    """Fit a model on up to ``SAMPLE_PER_LANGUAGE`` different texts of each language.
 
-    The sample is chosen by a hash of the text, so it doesn't depend on the order of rows. Rows
+    The sample is chosen by a hash of the text, so it doesn't depend on the order of rows or on how
+    many copies a text has. Rows
     with a NULL or letterless text or a NULL language teach nothing; without any other rows the
     model knows no language. Only the sample's presence bits come to the driver.
     """
@@ -154,11 +155,20 @@ def fit_languages(
     known = labelled.select(F.col(language_column).alias("lang"), text.alias("text")).where(
         F.col("lang").isNotNull() & text.rlike(r"\p{L}")
     )
-    turn = Window.partitionBy("lang").orderBy("mark", "text")
-    sample = (
-        known.withColumn("mark", F.xxhash64("text"))
+    known = known.withColumn("mark", F.xxhash64("text"))
+    turn = Window.partitionBy("lang").orderBy("mark")
+    chosen = (
+        known.select("lang", "mark")
+        .distinct()
         .withColumn("turn", F.row_number().over(turn))
         .where(F.col("turn") <= SAMPLE_PER_LANGUAGE)
+        .select("lang", "mark")
+    )
+    # The marks are few; sent to the texts, they keep all other texts where they are.
+    sample = (
+        known.join(F.broadcast(chosen), ["lang", "mark"])
+        .groupBy("lang", "mark")
+        .agg(F.min("text").alias("text"))
         .select("lang", "text")
     )
     packed = sample.mapInArrow(_packed, "lang string, bits binary, telling binary")

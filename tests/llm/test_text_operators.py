@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
-from rollbook.llm import repeats
+from rollbook.llm import language, repeats
 from rollbook.llm.contamination import find_benchmark_text, without_benchmark_text
 from rollbook.llm.jaccard import similar_groups
 from rollbook.llm.language import fit_languages, identify_languages
@@ -244,6 +244,16 @@ def test_language_of_held_out_texts(spark, data_root):
     assert [got[k] for k in (1, 2, 3)] == ["und"] * 3 and got[4] in model.languages
 
 
+def test_copies_take_no_place_in_the_language_sample(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_PER_LANGUAGE", 4)
+    rows = [(" ".join(words(k, 20)), lang) for k in range(6) for lang in ("a", "b")]
+    once, often = (
+        fit_languages(spark.createDataFrame(rows * n, "text string, lang string")) for n in (1, 5)
+    )
+    assert np.array_equal(once.weights, often.weights)
+    assert np.array_equal(once.common, often.common)
+
+
 def test_texts_in_unknown_languages_go(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
