@@ -172,6 +172,11 @@ def active_enrollments_by_term(
     rows = enrollments.where(enrollment_guard() & level_filter(levels)).join(
         current_active(statuses, active), "STUDENT_ACAD_CRED_ID", "left_semi"
     )
+    return with_credit_terms(rows, terms)
+
+
+def with_credit_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """Enrollment rows with every credit ``term`` they fall into, one row for each."""
     matched = rows.join(term_matches(terms), F.col("STC_TERM") == F.col("match_code"), "inner")
     return matched.where(
         ~F.col("windowed")

@@ -66,12 +66,18 @@ def valid_programs(
     )
 
 
-def program_distance(term_start: ColumnOrName, term_end: ColumnOrName, as_of: Column) -> Column:
+def program_distance(
+    term_start: ColumnOrName,
+    term_end: ColumnOrName,
+    as_of: Column,
+    start: ColumnOrName = "start_date",
+    end: ColumnOrName = "end_date",
+) -> Column:
     """0 when the program overlaps the term, else days between its start and the term's start."""
     ts = F.col(term_start) if isinstance(term_start, str) else term_start
     te = F.col(term_end) if isinstance(term_end, str) else term_end
-    overlaps = interval_overlaps("start_date", "end_date", ts, te, as_of)
-    return F.when(overlaps, F.lit(0)).otherwise(F.abs(date_diff_days("start_date", ts)))
+    overlaps = interval_overlaps(start, end, ts, te, as_of)
+    return F.when(overlaps, F.lit(0)).otherwise(F.abs(date_diff_days(start, ts)))
 
 
 def proximity_order() -> list[Column]:

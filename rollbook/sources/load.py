@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollbook.sources.schemas import SCHEMAS, TABLES
+from rollbook.sources.schemas import DATED_STATUSES, SCHEMAS, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -58,6 +58,13 @@ def scan_relation(spark: SparkSession, path: str, name: str) -> DataFrame:
     return declared_columns(spark.read.parquet(path), name)
 
 
+def dated_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The status history of the enrollments with the date of each entry."""
+    df = spark.read.parquet(table_path(source_dir, "stc_statuses"))
+    check_schema(df, DATED_STATUSES, "stc_statuses")
+    return df.select(*DATED_STATUSES.fieldNames())
+
+
 def open_in_parallel(
     spark: SparkSession,
     source_dir: str,

@@ -71,6 +71,12 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# The status history with the date of each entry, for jobs that look back in time. The report itself
+# needs no dates, so extracts without them still load.
+DATED_STATUSES: StructType = StructType(
+    [*SCHEMAS["stc_statuses"].fields, StructField("STC_STATUS_DATE", _TS, True)]
+)
+
 # Columns that identify one row of each relation (the grain the report assumes).
 KEYS: dict[str, tuple[str, ...]] = {
     "terms": ("TERMS_ID",),

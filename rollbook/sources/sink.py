@@ -1,9 +1,13 @@
 """Delivering a report as Parquet or CSV, and the shared folder for intermediate output.
 
 Parquet keeps the report's labels (spaces included), its types, and ``''``
-apart from NULL. A default CSV round trip would read both back as NULL, so the
-CSV sink writes NULL as the marker ``\\N`` and ``''`` as a quoted empty field,
-and its reader maps them back.
+apart from NULL. A default CSV round trip would read both back as NULL. There are
+two CSV forms that don't:
+
+- :func:`write_report_csv` writes NULL as the marker ``\\N`` and ``''`` as a quoted
+  empty field, and :func:`read_report_csv` maps them back. Spark reads it without help.
+- :func:`write_records` writes what people who ask for records open in a
+  spreadsheet: NULL is nothing at all, ``''`` is two double quotes.
 """
 
 from __future__ import annotations
@@ -12,7 +16,8 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
@@ -120,6 +125,53 @@ def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     return df.toDF(*schema.fieldNames())
 
 
+def _csv_field(value: Column) -> Column:
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    plain = (F.length(text) > 0) & ~text.rlike('[,"\\r\\n]')
+    return F.when(text.isNull(), F.lit("")).when(plain, text).otherwise(quoted)
+
+
+def csv_record(columns: Sequence[Column]) -> Column:
+    """One CSV record of the columns, without a closing line break.
+
+    NULL is nothing between the commas and ``''`` is two double quotes. Other values are quoted only
+    if they hold a comma, a double quote or a line break; a double quote inside is doubled. Nothing
+    is trimmed or escaped otherwise.
+    """
+    return F.concat_ws(",", *[_csv_field(c) for c in columns])
+
+
+def csv_records(df: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """``df`` as CSV text in column ``record``: the labels' record first, then one for each row.
+
+    The labels stand in a partition of their own before those of ``df``, whose order is kept.
+    """
+    spark = df.sparkSession
+    header = spark.range(0, 1, 1, 1).select(csv_record([F.lit(x) for x in labels]).alias("record"))
+    return header.union(df.select(csv_record([F.col(c) for c in df.columns]).alias("record")))
+
+
+def write_records(records: DataFrame, path: str, labels: Sequence[str]) -> None:
+    """Write the text of :func:`csv_records` as UTF-8 files in the folder ``path``.
+
+    Every file starts with the header, so each opens as a table of its own; the first holds nothing
+    else. Read in name order, the files give the rows in order. A rerun replaces an earlier export
+    in ``path``; a folder holding anything else is refused rather than overwritten.
+    """
+    spark = records.sparkSession
+    existing = _existing_columns(spark, path, "csv")
+    if existing and list(existing) != list(labels):
+        raise NotAReportFolder(f"{path} holds columns {existing}, not a report")
+    mode = "errorifexists" if existing is None else "overwrite"
+    # The low 33 bits of this id count the rows of a partition, each of which becomes a file.
+    row = F.monotonically_increasing_id()
+    leads = (row.bitwiseAND(F.lit((1 << 33) - 1)) == 0) & (row > 0)
+    header = csv_record([F.lit(x) for x in labels])
+    text = F.when(leads, F.concat(header, F.lit("\n"), "record")).otherwise(F.col("record"))
+    records.select(text.alias("value")).write.mode(mode).option("maxRecordsPerFile", 0).text(path)
+
+
 def shared_scratch_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate output: ``spark.checkpoint.dir``.
 

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 from collections import Counter
 
 import pytest
 
+from rollbook.jobs import report as jobs
 from rollbook.plans.report import REPORT_LABELS, directory_report
 from rollbook.sources.load import load_sources
-from rollbook.sources.sink import NotAReportFolder, read_report_csv, write_report_csv
+from rollbook.sources.sink import (
+    NotAReportFolder,
+    csv_records,
+    read_report_csv,
+    write_records,
+    write_report_csv,
+)
 
 from oracle import rows_of
 
@@ -59,3 +68,68 @@ def test_whole_report_survives_a_csv_round_trip(spark, data_root, tmp_path, fold
     write_report_csv(report, path, REPORT_LABELS)
     back = read_report_csv(spark, path, report.schema)
     assert Counter(rows_of(back)) == Counter(rows_of(report))
+
+
+def test_records_keep_null_apart_from_blank(spark):
+    # Made-up rows with awkward text: blanks, NULLs, separators, quotes and line breaks.
+    rows = [
+        (None, "", dt.date(2004, 2, 29), None),
+        (" O'Neil, Jr. ", 'said "hi"', None, 23),
+        ("a\rb", "c\nd", None, 0),
+        ('"', "\\N é", None, 1),
+    ]
+    df = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    assert [r["record"] for r in csv_records(df, LABELS).collect()] == [
+        'Last Name,"Note, free text",Birthdate,Age',
+        ',"",2004-02-29,',
+        '" O\'Neil, Jr. ","said ""hi""",,23',
+        '"a\rb","c\nd",,0',
+        '"""",\\N é,,1',
+    ]
+
+
+def _files(path) -> list[str]:
+    return [f.read_bytes().decode("utf-8") for f in sorted(path.glob("part-*"))]
+
+
+def test_every_file_of_records_starts_with_the_header(spark, tmp_path):
+    df = spark.createDataFrame([(str(i), 'x\n"', None, i) for i in range(50)], SCHEMA).repartition(4)
+    path = tmp_path / "records"
+    records = csv_records(df.checkpoint(), LABELS)
+    write_records(records, str(path), LABELS)
+    header = 'Last Name,"Note, free text",Birthdate,Age\n'
+    texts = _files(path)
+    assert len(texts) == 5 and all(t.startswith(header) for t in texts)
+    written = "".join(t.removeprefix(header) for t in texts)
+    assert written == "".join(r["record"] + "\n" for r in records.collect()[1:])
+    write_records(csv_records(df.limit(0), LABELS), str(path), LABELS)
+    assert "".join(_files(path)) == header
+
+
+def test_records_refuse_a_foreign_folder(spark, tmp_path):
+    path = str(tmp_path / "other")
+    spark.range(3).write.csv(path, header=True)
+    with pytest.raises(NotAReportFolder):
+        write_records(csv_records(spark.createDataFrame([], SCHEMA), LABELS), path, LABELS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exported_records_read_back_as_the_report(spark, data_root, tmp_path, folder):
+    source = f"{data_root}/{folder}"
+    path = tmp_path / folder
+    records = [r["record"] for r in jobs.directory_report_csv(spark, source, str(path)).collect()]
+    report = directory_report(load_sources(spark, source)).collect()
+
+    def fields(record: str) -> list[str | None]:
+        # The csv module reads NULL and '' alike, so mark the blanks first; no text holds the mark.
+        marked = ",".join(["", record, ""]).replace(',"",', ',"\x00",').replace(',"",', ',"\x00",')
+        values = next(csv.reader(io.StringIO(marked, newline="")))[1:-1]
+        return [None if v == "" else v.replace("\x00", "") for v in values]
+
+    assert fields(records[0]) == list(REPORT_LABELS)
+    expected = [[None if v is None else str(v) for v in row] for row in report]
+    assert [fields(r) for r in records[1:]] == expected
+    again = jobs.directory_report_csv(spark, source, str(path)).count()
+    header = records[0] + "\n"
+    assert again == len(records)
+    assert "".join(t.removeprefix(header) for t in _files(path)) == "".join(r + "\n" for r in records[1:])
