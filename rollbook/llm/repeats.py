@@ -1,29 +1,36 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
 Every window of ``length`` bytes is assigned to the smallest hash among its short byte strings, so
-equal windows always carry the same anchor wherever they stand. Stretches of text whose anchor
-occurs once are settled at once. The others meet by anchor, and a Burrows-Wheeler transform of
-those stretches tells which windows are repeated. Where an anchor has more different stretches than
-a transform should hold of one, as at the edges of a passage that very many texts share, its windows meet
-one by one instead, each by the hash of all its bytes.
+equal windows always carry the same anchor wherever they stand. A first scan counts the anchors, and
+a filter of fixed size remembers those that occur again, so that the next scan emits only stretches
+of text that can repeat. They meet by anchor, and a Burrows-Wheeler transform of those stretches
+tells which windows are repeated. Where an anchor has more different stretches than a transform
+should hold of one, as at the edges of a passage that very many texts share, its windows meet one by
+one instead, each by the hash of all its bytes.
+
+Texts are scanned anew for each step instead of being shuffled to what is asked of them. Only those
+that lose anything are shuffled, once, at the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.filters import holds, key_filter
 from rollbook.llm.scratch import shuffle_partitions, stored
-from rollbook.llm.textbytes import rolling, signed, text_blocks
+from rollbook.llm.textbytes import Rolling, mix, rolling, signed, text_blocks
 from rollbook.sources.load import table_path
 
 REPEATED_BYTES = 400
-# Bytes of the strings whose smallest hash anchors a window.
-ANCHOR_BYTES = 32
+# The strings whose smallest hash anchors a window are this part of it. Longer ones are seldom shared
+# by windows that differ; shorter ones cut a text into fewer stretches.
+ANCHOR_SHARE = 3
 # Bytes of text that one transform should hold.
 TRANSFORM_BYTES = 2 << 20
 # One anchor's different stretches may fill this part of a transform. They resemble each other, and
@@ -58,61 +65,113 @@ def _stands_twice(
     return np.bincount(run[hashes[at] == least[starts][run]], minlength=starts.size) > 1
 
 
-def _stretches(length: int):
-    """Cut texts into runs of windows with one anchor; ``windows`` start at ``start``."""
+@dataclass(frozen=True)
+class _Runs:
+    """A block of texts cut into runs of windows with one anchor.
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_blocks(batches, "text"):
-            if data.size < length:
-                continue
-            sums = rolling(data)
-            at = np.arange(data.size - ANCHOR_BYTES + 1)
-            hashes = sums.hashes(at, at + ANCHOR_BYTES)
-            least = _sliding_least(hashes, length - ANCHOR_BYTES + 1)
-            text = np.repeat(np.arange(rows.num_rows), np.diff(offsets))[: least.size]
-            valid = np.arange(least.size) + length <= offsets[1:][text]
-            change = np.ones(least.size, dtype=bool)
-            change[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
-            change[1:] |= valid[1:] != valid[:-1]
-            starts = np.flatnonzero(change)
-            windows = np.diff(np.append(starts, least.size))
-            keep = valid[starts]
-            starts, windows = starts[keep], windows[keep]
+    Run ``i`` has ``windows[i]`` windows, the first at ``starts[i]`` in the block, which is
+    ``offset[i]`` in text ``owner[i]``. ``place`` is a hash that names the text and the offset.
+    """
+
+    sums: Rolling
+    raw: np.ndarray
+    hashes: np.ndarray
+    least: np.ndarray
+    starts: np.ndarray
+    windows: np.ndarray
+    owner: np.ndarray
+    offset: np.ndarray
+    place: np.ndarray
+    ids: tuple[np.ndarray, np.ndarray]
+
+    @property
+    def anchors(self) -> np.ndarray:
+        return self.least[self.starts]
+
+    def twice(self) -> np.ndarray:
+        return _stands_twice(self.hashes, self.least, self.starts, self.windows)
+
+    def stretches(self, length: int) -> np.ndarray:
+        """A hash of all bytes of each run."""
+        return self.sums.hashes(self.starts, self.starts + self.windows + length - 1)
+
+
+def _runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[_Runs]:
+    """Cut texts, given as (doc_id, text_key, text), into runs."""
+    anchor_bytes = max(1, length // ANCHOR_SHARE)
+    for rows, data, offsets in text_blocks(batches, "text"):
+        if data.size < length:
+            continue
+        sums = rolling(data)
+        at = np.arange(data.size - anchor_bytes + 1)
+        hashes = sums.hashes(at, at + anchor_bytes)
+        least = _sliding_least(hashes, length - anchor_bytes + 1)
+        text = np.repeat(np.arange(rows.num_rows), np.diff(offsets))[: least.size]
+        valid = np.arange(least.size) + length <= offsets[1:][text]
+        change = np.ones(least.size, dtype=bool)
+        change[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
+        change[1:] |= valid[1:] != valid[:-1]
+        starts = np.flatnonzero(change)
+        windows = np.diff(np.append(starts, least.size))
+        keep = valid[starts]
+        starts, windows = starts[keep], windows[keep]
+        if starts.size:
             owner = text[starts]
-            if starts.size:
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        rows.column(0).take(pa.array(owner)),
-                        rows.column(1).take(pa.array(owner)),
-                        pa.array(starts - offsets[owner], pa.int64()),
-                        pa.array(windows, pa.int64()),
-                        signed(least[starts]),
-                        signed(sums.hashes(starts, starts + windows + length - 1)),
-                        pa.array(_stands_twice(hashes, least, starts, windows)),
-                    ],
-                    ["doc_id", "text_key", "start", "windows", "anchor", "stretch", "twice"],
-                )
+            offset = starts - offsets[owner]
+            ids = tuple(rows.column(k).to_numpy()[owner] for k in (0, 1))
+            place = offset.astype(np.uint64)
+            for part in ids:
+                place = mix(place) ^ part.view(np.uint64)
+            yield _Runs(sums, data, hashes, least, starts, windows, owner, offset, mix(place), ids)
+
+
+def _anchor_places(length: int):
+    """The anchor of each run. What a block holds more than once comes twice, however often."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in _runs(batches, length):
+            anchors, count = np.unique(runs.anchors, return_counts=True)
+            again = np.union1d(anchors[count > 1], runs.anchors[runs.twice()])
+            yield pa.RecordBatch.from_arrays([signed(np.concatenate([anchors, again]))], ["anchor"])
+
+    return cut
+
+
+def _repeatable(length: int, anchors: np.ndarray):
+    """The runs whose anchor the filter ``anchors`` holds."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in _runs(batches, length):
+            keep = np.flatnonzero(holds(anchors, runs.anchors))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *[pa.array(part[keep]) for part in runs.ids],
+                    pa.array(runs.offset[keep], pa.int64()),
+                    pa.array(runs.windows[keep], pa.int64()),
+                    *[signed(x[keep]) for x in (runs.anchors, runs.stretches(length), runs.place)],
+                    pa.array(runs.twice()[keep]),
+                ],
+                ["doc_id", "text_key", "start", "windows", "anchor", "stretch", "place", "twice"],
+            )
 
     return cut
 
 
-def _single_windows(length: int):
-    """The hash of each window of the wanted stretches, and the window's place in its stretch."""
+def _single_windows(length: int, places: np.ndarray):
+    """The hash of each window of the runs in the filter, and the window's place in its run."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_blocks(batches, "text"):
-            lists = rows.column(rows.schema.get_field_index("wanted"))
-            wanted = lists.flatten()
-            start, windows = (wanted.field(k).to_numpy() for k in ("start", "windows"))
-            owner = np.repeat(np.arange(rows.num_rows), lists.value_lengths().to_numpy())
-            stretch = np.repeat(np.arange(start.size), windows)
-            at = np.arange(stretch.size) - np.repeat(np.cumsum(windows) - windows, windows)
-            begin = (offsets[owner] + start)[stretch] + at
+        for runs in _runs(batches, length):
+            keep = np.flatnonzero(holds(places, runs.place))
+            windows = runs.windows[keep]
+            run = np.repeat(np.arange(keep.size), windows)
+            at = np.arange(run.size) - np.repeat(np.cumsum(windows) - windows, windows)
+            begin = runs.starts[keep][run] + at
             yield pa.RecordBatch.from_arrays(
                 [
-                    wanted.field("stretch").take(pa.array(stretch)),
+                    signed(runs.stretches(length)[keep][run]),
                     pa.array(at, pa.int64()),
-                    signed(rolling(data).hashes(begin, begin + length)),
+                    signed(runs.sums.hashes(begin, begin + length)),
                 ],
                 ["stretch", "at", "window"],
             )
@@ -120,23 +179,19 @@ def _single_windows(length: int):
     return cut
 
 
-def _cut_texts(length: int):
-    """The text of each wanted stretch."""
+def _cut_texts(length: int, places: np.ndarray):
+    """The text of each run in the filter."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_blocks(batches, "text"):
-            lists = rows.column(rows.schema.get_field_index("wanted"))
-            wanted = lists.flatten()
-            start, windows, anchor, stretch = (
-                wanted.field(k) for k in ("start", "windows", "anchor", "stretch")
-            )
-            owner = np.repeat(np.arange(rows.num_rows), lists.value_lengths().to_numpy())
-            begin = offsets[owner] + start.to_numpy()
-            end = begin + windows.to_numpy() + length - 1
-            raw = data.tobytes()
+        for runs in _runs(batches, length):
+            keep = np.flatnonzero(holds(places, runs.place))
+            begin = runs.starts[keep]
+            end = begin + runs.windows[keep] + length - 1
+            raw = runs.raw.tobytes()
             texts = pa.array([raw[a:b] for a, b in zip(begin, end)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [anchor, stretch, texts], ["anchor", "stretch", "text"]
+                [signed(runs.anchors[keep]), signed(runs.stretches(length)[keep]), texts],
+                ["anchor", "stretch", "text"],
             )
 
     return cut
@@ -297,28 +352,17 @@ def _remove(batches: Iterable[pa.RecordBatch], whole: bool) -> Iterator[pa.Recor
             yield pa.RecordBatch.from_arrays([*columns, *numbers, kept], names)
 
 
-def _key(id_column: Column, text: Column) -> list[Column]:
+def _key(id_column: str, text: Column) -> list[Column]:
     """What names a document here: its id and its text, so that repeated ids do no harm."""
-    missing = F.lit(-(2**63)).cast("long")
     return [
-        F.coalesce(id_column.cast("long"), missing).alias("doc_id"),
+        F.xxhash64(F.col(f"`{id_column}`")).alias("doc_id"),
         F.xxhash64(text).alias("text_key"),
     ]
 
 
-def _with_wanted(keyed: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Texts that hold the sample of any of these stretches, with the list of those."""
-    wanted = stretches.groupBy("sample.doc_id", "sample.text_key").agg(
-        F.collect_list(
-            F.struct("sample.start", "sample.windows", "sample.anchor", "stretch")
-        ).alias("wanted")
-    )
-    return keyed.join(wanted, ["doc_id", "text_key"]).select("text", "wanted")
-
-
-def _repeated_by_hash(texts: DataFrame, length: int) -> DataFrame:
-    """The runs of windows that occur more than once among the wanted stretches of ``texts``."""
-    windows = texts.mapInArrow(_single_windows(length), "stretch long, at long, window long")
+def _repeated_by_hash(texts: DataFrame, places: np.ndarray, length: int) -> DataFrame:
+    """The runs of windows that occur more than once among the stretches of ``texts`` in a filter."""
+    windows = texts.mapInArrow(_single_windows(length, places), "stretch long, at long, window long")
     counts = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n"))
     again = stored(counts.where("n > 1").select("window"), "repeated-windows")
     places = windows.join(again, "window").groupBy("stretch").agg(
@@ -339,57 +383,53 @@ def repeated_spans(
 ) -> DataFrame:
     """Byte spans covered by repeated ``length``-byte strings: (doc_id, text_key, spans).
 
-    The spans may overlap. Documents without any are absent.
+    ``doc_id`` and ``text_key`` are hashes of the id and the text. The spans may overlap. Documents
+    without any are absent.
     """
     spark = docs.sparkSession
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    keyed = docs.select(*_key(F.col(id_column), text), text.alias("text"))
+    text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
+    keyed = docs.select(*_key(id_column, text), text.alias("text"))
+    anchors = keyed.mapInArrow(_anchor_places(length), "anchor long").groupBy("anchor")
+    again = key_filter(anchors.agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
     found = stored(
         keyed.mapInArrow(
-            _stretches(length),
+            _repeatable(length, again),
             "doc_id long, text_key long, start long, windows long, anchor long, stretch long, "
-            "twice boolean",
+            "place long, twice boolean",
         ),
         "stretches",
     )
-    anchors = found.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("stretch").alias("low"),
-        F.max("stretch").alias("high"),
-        F.max("twice").alias("twice"),
+    copies = stored(
+        found.groupBy("stretch", "anchor", "windows").agg(
+            F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"), F.min("place").alias("place")
+        ),
+        "stretch-copies",
     )
-    mixed = (F.col("low") != F.col("high")) | F.col("twice")
-    anchors = anchors.where((F.col("n") > 1) | mixed).select("anchor", mixed.alias("mixed"))
-    shared = stored(found.join(anchors, "anchor"), "shared-stretches")
-    copies = shared.groupBy("stretch").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("mixed").alias("mixed"),
-        F.min(F.struct("doc_id", "text_key", "start", "windows", "anchor")).alias("sample"),
+    # An anchor of one stretch has nothing to compare, unless the stretch holds it twice.
+    volumes = copies.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("stretches"),
+        F.max("twice").alias("twice"),
+        F.sum(F.col("windows") + length).alias("volume"),
     )
-    copies = stored(copies, "stretch-copies")
-    mixed = copies.where("mixed")
-    size = F.col("sample.windows") + length
-    volumes = mixed.groupBy("sample.anchor").agg(F.sum(size).alias("volume"))
-    crowded = volumes.where(F.col("volume") > TRANSFORM_BYTES // ANCHOR_PART).select("anchor")
-    crowded = stored(crowded, "crowded-anchors")
+    mixed = volumes.where("stretches > 1 OR twice").select("anchor", "volume")
+    mixed = stored(copies.select("anchor", "place").join(mixed, "anchor"), "mixed-stretches")
+    crowded = F.col("volume") > TRANSFORM_BYTES // ANCHOR_PART
     by_hash = None
-    if not crowded.isEmpty():
-        same = F.col("sample.anchor") == F.col("anchor")
-        by_hash = _repeated_by_hash(
-            _with_wanted(keyed, mixed.join(crowded, same, "left_semi")), length
-        )
-        mixed = mixed.join(crowded, same, "left_anti")
-    volume = mixed.agg(F.sum(size)).first()[0] or 0
-    blocks = max(shuffle_partitions(spark), int(volume) // TRANSFORM_BYTES + 1)
+    if not mixed.where(crowded).isEmpty():
+        by_hash = _repeated_by_hash(keyed, key_filter(mixed.where(crowded).select("place")), length)
+    volume = (
+        mixed.where(~crowded).groupBy("anchor").agg(F.first("volume").alias("v")).agg(F.sum("v"))
+    ).first()[0]
+    blocks = max(shuffle_partitions(spark), int(volume or 0) // TRANSFORM_BYTES + 1)
+    wanted = key_filter(mixed.where(~crowded).select("place"))
     windows = (
-        _with_wanted(keyed, mixed)
-        .mapInArrow(_cut_texts(length), "anchor long, stretch long, text binary")
+        keyed.mapInArrow(_cut_texts(length, wanted), "anchor long, stretch long, text binary")
         .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block"))
         .applyInArrow(_repeated_windows(length), "stretch long, first long, last long")
     )
     # Stretches with a copy are repeated whole, whatever the transform adds to them.
     whole = copies.where(F.col("n") > 1).select(
-        "stretch", F.lit(0).cast("long").alias("first"), (F.col("sample.windows") - 1).alias("last")
+        "stretch", F.lit(0).cast("long").alias("first"), (F.col("windows") - 1).alias("last")
     )
     repeated = windows.union(whole)
     if by_hash is not None:
@@ -397,7 +437,7 @@ def repeated_spans(
     start = F.col("start") + F.col("first")
     end = F.col("start") + F.col("last") + F.lit(length)
     return (
-        shared.select("doc_id", "text_key", "start", "stretch")
+        found.select("doc_id", "text_key", "start", "stretch")
         .join(repeated, "stretch")
         .select("doc_id", "text_key", F.struct(start.alias("start"), end.alias("end")).alias("span"))
         .groupBy("doc_id", "text_key")
@@ -425,15 +465,22 @@ def remove_repeats(
     A NULL text counts as empty. Repeated rows are copies like any other, so long ones lose all of
     their text. Columns of ``docs`` with the names above are replaced. An empty table gives no rows.
     """
-    spans = repeated_spans(docs, id_column, text_column, length)
+    spans = stored(repeated_spans(docs, id_column, text_column, length), "repeated-spans")
     made = ("n_bytes", "n_removed", "n_spans", "kept")
     others = [c for c in docs.columns if c != text_column and c not in made]
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    keys = [c.alias(f"_{k}") for c, k in zip(_key(F.col(id_column), text), ("id", "key"))]
-    named = docs.select(*[F.col(c).alias(f"c{k}") for k, c in enumerate(others)], *keys, text.alias("text"))
-    joined = named.join(
-        spans, (F.col("_id") == F.col("doc_id")) & (F.col("_key") == F.col("text_key")), "left"
-    ).select(*[f"c{k}" for k in range(len(others))], "text", "spans")
+    text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
+    named = docs.select(
+        *[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(others)],
+        *_key(id_column, text),
+        text.alias("text"),
+    )
+    # Only texts that lose something are shuffled to their spans.
+    name = F.xxhash64("doc_id", "text_key")
+    losers = key_filter(spans.select(name.alias("name")))
+    loses = F.arrow_udf(lambda names: pa.array(holds(losers, names.to_numpy().view(np.uint64))), "boolean")
+    cut = named.where(loses(name)).join(spans, ["doc_id", "text_key"], "left")
+    whole = named.where(~loses(name)).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    joined = cut.unionByName(whole).drop("doc_id", "text_key")
     kinds = [f"c{k} {docs.schema[c].dataType.simpleString()}" for k, c in enumerate(others)]
     kinds += ["n_bytes long", "n_removed long", "n_spans long", "kept binary"]
     return joined.mapInArrow(
@@ -445,5 +492,5 @@ def repeated_text_removed(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the removal of repeated text leaves of every document of the ``documents`` table."""
     docs = spark.read.parquet(table_path(source_dir, "documents")).select("doc_id", "text")
     return remove_repeats(docs).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "kept"
     )
