@@ -31,6 +31,8 @@ REPEATED_BYTES = 400
 # The strings whose smallest hash anchors a window are this part of it. Longer ones are seldom shared
 # by windows that differ; shorter ones cut a text into fewer stretches.
 ANCHOR_SHARE = 3
+# Bytes of text that a scan hashes at once.
+SCAN_BYTES = 1 << 19
 # Bytes of text that one transform should hold.
 TRANSFORM_BYTES = 2 << 20
 # One anchor's different stretches may fill this part of a transform. They resemble each other, and
@@ -50,21 +52,6 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:size], ahead[width - 1 : width - 1 + size])
 
 
-def _stands_twice(
-    hashes: np.ndarray, least: np.ndarray, starts: np.ndarray, windows: np.ndarray
-) -> np.ndarray:
-    """Whether a run of windows holds its anchor at more than one place."""
-    width = hashes.size - least.size + 1
-    edge = np.full(width - 1, np.iinfo(least.dtype).max, dtype=least.dtype)
-    greatest = ~_sliding_least(np.concatenate([edge, ~least, edge]), width)
-    anchors = np.flatnonzero(hashes == greatest)
-    first = np.searchsorted(anchors, starts)
-    count = np.searchsorted(anchors, starts + windows - 1 + width) - first
-    run = np.repeat(np.arange(starts.size), count)
-    at = anchors[np.repeat(first - np.cumsum(count) + count, count) + np.arange(run.size)]
-    return np.bincount(run[hashes[at] == least[starts][run]], minlength=starts.size) > 1
-
-
 @dataclass(frozen=True)
 class _Runs:
     """A block of texts cut into runs of windows with one anchor.
@@ -73,33 +60,38 @@ class _Runs:
     ``offset[i]`` in text ``owner[i]``. ``place`` is a hash that names the text and the offset.
     """
 
-    sums: Rolling
+    length: int
     raw: np.ndarray
+    sums: Rolling
     hashes: np.ndarray
-    least: np.ndarray
+    anchors: np.ndarray
     starts: np.ndarray
     windows: np.ndarray
-    owner: np.ndarray
     offset: np.ndarray
     place: np.ndarray
     ids: tuple[np.ndarray, np.ndarray]
 
-    @property
-    def anchors(self) -> np.ndarray:
-        return self.least[self.starts]
+    def twice(self, runs: np.ndarray) -> np.ndarray:
+        """Whether each of these runs holds its anchor at more than one place."""
+        anchor_bytes = self.raw.size - self.hashes.size + 1
+        size = self.windows[runs] + self.length - anchor_bytes
+        run = np.repeat(np.arange(runs.size), size)
+        at = np.arange(run.size) + np.repeat(self.starts[runs] - np.cumsum(size) + size, size)
+        found = self.hashes[at] == np.repeat(self.anchors[runs], size)
+        return np.bincount(run[found], minlength=runs.size) > 1
 
-    def twice(self) -> np.ndarray:
-        return _stands_twice(self.hashes, self.least, self.starts, self.windows)
+    def ends(self) -> np.ndarray:
+        return self.starts + self.windows + self.length - 1
 
-    def stretches(self, length: int) -> np.ndarray:
+    def stretches(self) -> np.ndarray:
         """A hash of all bytes of each run."""
-        return self.sums.hashes(self.starts, self.starts + self.windows + length - 1)
+        return self.sums.hashes(self.starts, self.ends())
 
 
 def _runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[_Runs]:
     """Cut texts, given as (doc_id, text_key, text), into runs."""
     anchor_bytes = max(1, length // ANCHOR_SHARE)
-    for rows, data, offsets in text_blocks(batches, "text"):
+    for rows, data, offsets in text_blocks(batches, "text", SCAN_BYTES):
         if data.size < length:
             continue
         sums = rolling(data)
@@ -122,7 +114,9 @@ def _runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[_Runs]:
             place = offset.astype(np.uint64)
             for part in ids:
                 place = mix(place) ^ part.view(np.uint64)
-            yield _Runs(sums, data, hashes, least, starts, windows, owner, offset, mix(place), ids)
+            anchors = least[starts]
+            del at, least, text, valid, change
+            yield _Runs(length, data, sums, hashes, anchors, starts, windows, offset, mix(place), ids)
 
 
 def _anchor_places(length: int):
@@ -131,7 +125,9 @@ def _anchor_places(length: int):
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs in _runs(batches, length):
             anchors, count = np.unique(runs.anchors, return_counts=True)
-            again = np.union1d(anchors[count > 1], runs.anchors[runs.twice()])
+            again = np.union1d(
+                anchors[count > 1], runs.anchors[runs.twice(np.arange(runs.starts.size))]
+            )
             yield pa.RecordBatch.from_arrays([signed(np.concatenate([anchors, again]))], ["anchor"])
 
     return cut
@@ -148,8 +144,8 @@ def _repeatable(length: int, anchors: np.ndarray):
                     *[pa.array(part[keep]) for part in runs.ids],
                     pa.array(runs.offset[keep], pa.int64()),
                     pa.array(runs.windows[keep], pa.int64()),
-                    *[signed(x[keep]) for x in (runs.anchors, runs.stretches(length), runs.place)],
-                    pa.array(runs.twice()[keep]),
+                    *[signed(x[keep]) for x in (runs.anchors, runs.stretches(), runs.place)],
+                    pa.array(runs.twice(keep)),
                 ],
                 ["doc_id", "text_key", "start", "windows", "anchor", "stretch", "place", "twice"],
             )
@@ -169,7 +165,7 @@ def _single_windows(length: int, places: np.ndarray):
             begin = runs.starts[keep][run] + at
             yield pa.RecordBatch.from_arrays(
                 [
-                    signed(runs.stretches(length)[keep][run]),
+                    signed(runs.stretches()[keep][run]),
                     pa.array(at, pa.int64()),
                     signed(runs.sums.hashes(begin, begin + length)),
                 ],
@@ -185,12 +181,10 @@ def _cut_texts(length: int, places: np.ndarray):
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs in _runs(batches, length):
             keep = np.flatnonzero(holds(places, runs.place))
-            begin = runs.starts[keep]
-            end = begin + runs.windows[keep] + length - 1
-            raw = runs.raw.tobytes()
-            texts = pa.array([raw[a:b] for a, b in zip(begin, end)], pa.binary())
+            raw, spans = runs.raw.tobytes(), zip(runs.starts[keep], runs.ends()[keep])
+            texts = pa.array([raw[a:b] for a, b in spans], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [signed(runs.anchors[keep]), signed(runs.stretches(length)[keep]), texts],
+                [signed(runs.anchors[keep]), signed(runs.stretches()[keep]), texts],
                 ["anchor", "stretch", "text"],
             )
 
