@@ -356,7 +356,10 @@ def _key(id_column: str, text: Column) -> list[Column]:
 
 def _repeated_by_hash(texts: DataFrame, places: np.ndarray, length: int) -> DataFrame:
     """The runs of windows that occur more than once among the stretches of ``texts`` in a filter."""
-    windows = texts.mapInArrow(_single_windows(length, places), "stretch long, at long, window long")
+    windows = stored(
+        texts.mapInArrow(_single_windows(length, places), "stretch long, at long, window long"),
+        "single-windows",
+    )
     counts = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n"))
     again = stored(counts.where("n > 1").select("window"), "repeated-windows")
     places = windows.join(again, "window").groupBy("stretch").agg(
@@ -399,13 +402,15 @@ def repeated_spans(
         ),
         "stretch-copies",
     )
-    # An anchor of one stretch has nothing to compare, unless the stretch holds it twice.
+    # An anchor of one stretch has nothing to compare, unless the stretch holds it twice. Stretches
+    # with a copy are repeated whole, so one without must be among them.
     volumes = copies.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("stretches"),
+        F.min("n").alias("fewest"),
         F.max("twice").alias("twice"),
         F.sum(F.col("windows") + length).alias("volume"),
     )
-    mixed = volumes.where("stretches > 1 OR twice").select("anchor", "volume")
+    mixed = volumes.where("(stretches > 1 OR twice) AND fewest = 1").select("anchor", "volume")
     mixed = stored(copies.select("anchor", "place").join(mixed, "anchor"), "mixed-stretches")
     crowded = F.col("volume") > TRANSFORM_BYTES // ANCHOR_PART
     by_hash = None
