@@ -21,6 +21,9 @@ from rollbook.sources.load import table_path
 # A text less familiar than this is in no learned language. Of 12 000 labelled texts that a model had
 # not learned from, the least familiar had 0.65; texts in a language left out had about 0.4.
 LEAST_FAMILIARITY = 0.6
+# A passage of fifty words that stands in several documents is boilerplate. Fifty short words, with
+# the spaces between them, have about so many bytes.
+REPEATED_PASSAGE_BYTES = 250
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +55,7 @@ def without_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that consists of such passages alone goes; one that was empty stays.
     """
-    cut = remove_repeats(docs, whole_characters=True)
+    cut = remove_repeats(docs, length=REPEATED_PASSAGE_BYTES, whole_characters=True)
     text = F.when(F.col("n_bytes") > 0, F.col("kept").cast("string")).otherwise(F.lit(""))
     cut = cut.where((F.col("n_bytes") == 0) | (F.col("n_removed") < F.col("n_bytes")))
     cut = cut.withColumn("text", text)
