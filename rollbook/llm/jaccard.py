@@ -2,8 +2,9 @@
 
 The join is a sparse product of the document-by-shingle incidence matrix with its transpose, done
 in blocks. Two sets can only reach the similarity bound if they share one of their
-``size - ceil(bound * size) + 1`` rarest shingles, so a block holds sets that share one. Overlap
-counts add up inside a block, and only what is similar enough leaves it.
+``size - ceil(bound * size) + 1`` rarest shingles, so a block holds sets that share one. A set leaves
+the block only if another one there could overlap with it enough, by their sizes and by how many
+shingles each has left from the shared one on. Overlap counts add up inside tiles of such sets.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from rollbook.sources.load import table_path
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-# Counters of the frequency sketch, four bytes each. Its size is fixed, whatever the corpus.
-SKETCH_WIDTH = 1 << 21
-SKETCH_SLICE = 1 << 16
+# Counters of the frequency sketch. Its size is fixed, whatever the corpus. A task reports a byte for
+# each, so what it counts beyond 255 is as common as can be told.
+SKETCH_WIDTH = 1 << 23
+SKETCH_SLICE = 1 << 18
 # Incidence entries (16 bytes each) that one block of shingles should hold.
 BLOCK_ENTRIES = 2_000_000
 # What a tile of the product holds: half as many sets, and half as many shingles in all, make one
@@ -49,18 +51,13 @@ def _profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in text_blocks(batches, "text"):
         values, bounds = shingle_sets(data, offsets, SHINGLE_WORDS)
         sizes, classes = _classes(values, bounds)
-        np.add(
-            counts,
-            np.bincount(values & np.uint64(SKETCH_WIDTH - 1), minlength=SKETCH_WIDTH),
-            out=counts,
-            casting="unsafe",
-        )
+        np.add.at(counts, (values & np.uint64(SKETCH_WIDTH - 1)).astype(np.int64), np.uint32(1))
         empty = pa.nulls(rows.num_rows, pa.int32()), pa.nulls(rows.num_rows, pa.binary())
         yield pa.RecordBatch.from_arrays(
             [*rows.columns[:3], pa.array(sizes, pa.int64()), signed(classes), *empty], names
         )
     for k in range(SKETCH_WIDTH // SKETCH_SLICE):
-        part = counts[k * SKETCH_SLICE : (k + 1) * SKETCH_SLICE]
+        part = np.minimum(counts[k * SKETCH_SLICE : (k + 1) * SKETCH_SLICE], 255).astype(np.uint8)
         if part.any():
             none = pa.nulls(1, pa.int64())
             cells = [*[none] * 5, pa.array([k], pa.int32()), pa.array([part.tobytes()])]
@@ -72,7 +69,7 @@ def _add_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for k, part in zip(batch.column(0).to_pylist(), batch.column(1)):
-            counts = np.frombuffer(part.as_buffer(), dtype=np.uint32).astype(np.uint64)
+            counts = np.frombuffer(part.as_buffer(), dtype=np.uint8).astype(np.uint32)
             sums[k] = sums[k] + counts if k in sums else counts
     for k, total in sums.items():
         yield pa.RecordBatch.from_arrays(
@@ -84,9 +81,9 @@ def _frequencies(slices: DataFrame) -> np.ndarray:
     """The corpus's shingle counts per counter, a fixed number of bytes."""
     tasks = SKETCH_WIDTH // SKETCH_SLICE
     summed = slices.repartition(tasks, "slice").mapInArrow(_add_slices, "slice int, counts binary")
-    total = np.zeros(SKETCH_WIDTH, dtype=np.uint64)
+    total = np.zeros(SKETCH_WIDTH, dtype=np.uint32)
     for k, part in summed.collect():
-        total[k * SKETCH_SLICE : (k + 1) * SKETCH_SLICE] = np.frombuffer(part, dtype=np.uint64)
+        total[k * SKETCH_SLICE : (k + 1) * SKETCH_SLICE] = np.frombuffer(part, dtype=np.uint32)
     return total
 
 
@@ -105,6 +102,8 @@ def _rare_entries(ranks: np.ndarray, blocks: int, percent: int):
             keep = place < np.repeat(sizes + (-percent * sizes // 100) + 1, sizes)
             values = values[order][keep]
             classes = np.repeat(classes, sizes)[keep]
+            # The set's size, and how many of its shingles come at this one or after it.
+            extents = np.stack([np.repeat(sizes, sizes), np.repeat(sizes, sizes) - place], axis=1)[keep]
             block = (mix(values) % np.uint64(blocks)).astype(np.int64)
             order = np.argsort(block.astype(np.uint16) if blocks < 65536 else block, kind="stable")
             ends = np.searchsorted(block[order], np.arange(blocks + 1))
@@ -116,33 +115,63 @@ def _rare_entries(ranks: np.ndarray, blocks: int, percent: int):
                         pa.array(full, pa.int32()),
                         binary_column(values[order], ends),
                         binary_column(classes[order], ends),
+                        binary_column(extents[order].astype(np.uint32).view(np.uint64).ravel(), ends),
                     ],
-                    ["block", "shingles", "classes"],
+                    ["block", "shingles", "classes", "extents"],
                 )
 
     return entries
 
 
-def _shared(table: pa.Table) -> pa.Table:
+def _may_overlap(
+    lists: np.ndarray, sizes: np.ndarray, left: np.ndarray, percent: int
+) -> np.ndarray:
+    """Which sets have another one in their list that they could be similar to.
+
+    ``left`` counts a set's shingles from the list's shingle on, in the order common to all sets. At
+    the first shingle that two sets share, they can't have more in common than either has left. With
+    the bound on similarity, that limits the sizes of possible partners.
+    """
+    smallest = -(-percent * sizes // 100)
+    largest = np.minimum(left * (100 + percent) // percent - sizes, sizes * 100 // percent)
+    order = np.lexsort((sizes, lists))
+    base = lists << 32
+    key = (base + sizes)[order]
+    first = np.searchsorted(key, base + smallest)
+    last = np.searchsorted(key, base + np.maximum(largest, 0), side="right")
+    itself = (largest >= sizes).astype(np.int64)
+    return last - first > itself
+
+
+def _shared(percent: int):
     """Within one block: the sets that share a rare shingle, listed under the least of them."""
-    shingles, classes = (
-        np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column(name)])
-        for name in ("shingles", "classes")
-    )
-    order = np.lexsort((classes, shingles))
-    shingles, classes = shingles[order], classes[order]
-    fresh = np.ones(shingles.size, dtype=bool)
-    fresh[1:] = (shingles[1:] != shingles[:-1]) | (classes[1:] != classes[:-1])
-    shingles, classes = shingles[fresh], classes[fresh]
-    starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
-    sizes = np.diff(np.append(starts, shingles.size))
-    rows = np.repeat(sizes > 1, sizes)
-    pairs = np.stack([np.repeat(classes[starts], sizes)[rows], classes[rows]])
-    order = np.lexsort(pairs[::-1])
-    pairs = pairs[:, order]
-    fresh = np.ones(order.size, dtype=bool)
-    fresh[1:] = (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)
-    return pa.table([signed(x[fresh]) for x in pairs], names=["list", "class"])
+
+    def share(table: pa.Table) -> pa.Table:
+        shingles, classes, extents = (
+            np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column(name)])
+            for name in ("shingles", "classes", "extents")
+        )
+        order = np.lexsort((classes, shingles))
+        shingles, classes, extents = shingles[order], classes[order], extents[order]
+        fresh = np.ones(shingles.size, dtype=bool)
+        fresh[1:] = (shingles[1:] != shingles[:-1]) | (classes[1:] != classes[:-1])
+        shingles, classes = shingles[fresh], classes[fresh]
+        sizes, left = extents[fresh].view(np.uint32).reshape(-1, 2).astype(np.int64).T
+        lists = np.cumsum(np.concatenate([[0], shingles[1:] != shingles[:-1]]))
+        # Who has no partner is none either, so a second look removes more.
+        for _ in range(2):
+            keep = _may_overlap(lists, sizes, left, percent)
+            classes, lists, sizes, left = (x[keep] for x in (classes, lists, sizes, left))
+        starts = np.flatnonzero(np.concatenate([[True], lists[1:] != lists[:-1]])[: lists.size])
+        members = np.diff(np.append(starts, lists.size))
+        pairs = np.stack([np.repeat(classes[starts], members), classes])
+        order = np.lexsort(pairs[::-1])
+        pairs = pairs[:, order]
+        fresh = np.ones(order.size, dtype=bool)
+        fresh[1:] = (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)
+        return pa.table([signed(x[fresh]) for x in pairs], names=["list", "class"])
+
+    return share
 
 
 def overlap_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -192,7 +221,8 @@ def _similar_classes(percent: int):
         for rows in np.split(order, cuts):
             sizes = np.array([sets[k].size for k in rows])
             least = percent * (sizes[:, None] + sizes[None, :])
-            links = overlap_counts([sets[k] for k in rows]) * (100.0 + percent) >= least
+            common = overlap_counts([sets[k] for k in rows]).astype(np.int64)
+            links = common * (100 + percent) >= least
             first = _first_reached(links)
             joined = first != np.arange(rows.size)
             found.append(np.stack([classes[rows][joined], classes[rows][first[joined]]]))
@@ -237,13 +267,13 @@ def similar_groups(
 
     1. documents with equal sets form one class, so copies cost nothing further;
     2. each class's rarest shingles (by a count over the whole corpus, kept in a sketch of fixed
-       size) are gathered in blocks, which list the classes that share a shingle; lists with the
-       same least class are one;
+       size) are gathered in blocks, which list the classes that share a shingle and could be
+       similar by size and by what is left of them; lists with the same least class are one;
     3. long lists are cut into tiles of bounded size;
     4. each tile counts the overlaps of whole sets and joins the classes that are similar enough.
        It returns one row per joined class, so masses of near copies never become pairs.
 
-    A NULL or empty text has no shingles and is its own group. Repeated rows stay, each with the
+    Ids are integers. A NULL or empty text has no shingles and is its own group. Repeated rows stay, each with the
     same group. Other columns are ignored; an empty table gives no rows.
     """
     spark = docs.sparkSession
@@ -268,10 +298,10 @@ def similar_groups(
         docs.select("text")
         .mapInArrow(
             _rare_entries(ranks, blocks, percent),
-            "block int, shingles binary, classes binary",
+            "block int, shingles binary, classes binary, extents binary",
         )
         .groupBy("block")
-        .applyInArrow(_shared, "list long, class long"),
+        .applyInArrow(_shared(percent), "list long, class long"),
         "shingle-lists",
     ).distinct()
     # One document stands for each class. Its id may be NULL or belong to other texts too.

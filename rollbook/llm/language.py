@@ -25,6 +25,8 @@ from rollbook.sources.load import table_path
 # Labelled texts per language that a model is fitted on, and how many of them are landmarks.
 SAMPLE_PER_LANGUAGE = 500
 LANDMARKS_PER_LANGUAGE = 64
+# Shares that a language's texts are dealt to while the sample is chosen.
+SHARES = 256
 # Hashed n-grams of 1 to 3 bytes; a text's presence vector has one bit for each.
 SPECTRUM = (1, 2, 3)
 DIMENSIONS = 1 << 14
@@ -156,14 +158,12 @@ def fit_languages(
         F.col("lang").isNotNull() & text.rlike(r"\p{L}")
     )
     known = known.withColumn("mark", F.xxhash64("text"))
-    turn = Window.partitionBy("lang").orderBy("mark")
-    chosen = (
-        known.select("lang", "mark")
-        .distinct()
-        .withColumn("turn", F.row_number().over(turn))
-        .where(F.col("turn") <= SAMPLE_PER_LANGUAGE)
-        .select("lang", "mark")
-    )
+    chosen = known.select("lang", "mark").distinct().withColumn("share", F.col("mark") % SHARES)
+    # First within shares of a language, so that no task orders all texts of a common one.
+    for part in (("lang", "share"), ("lang",)):
+        turn = F.row_number().over(Window.partitionBy(*part).orderBy("mark"))
+        chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= SAMPLE_PER_LANGUAGE)
+    chosen = chosen.select("lang", "mark")
     # The marks are few; sent to the texts, they keep all other texts where they are.
     sample = (
         known.join(F.broadcast(chosen), ["lang", "mark"])

@@ -71,6 +71,18 @@ def test_similar_groups_are_exact(spark, texts):
     assert Counter(map(tuple, got)) == Counter((i, len(s), group[i]) for i, s in sets)
 
 
+def test_very_long_texts_link_exactly_at_the_bound(spark):
+    # 96,000 shingles in common and 32,000 more in one text: three in four of all. One word more in
+    # the second pair is too much.
+    def pair(first: int, name: str, extra: int):
+        own = [f"{name}{k}" for k in range(96_004 + extra)]
+        return [(first, " ".join(own[:96_004])), (first + 1, " ".join(own))]
+
+    texts = pair(1, "a", 32_000) + pair(3, "b", 32_001)
+    got = {r.doc_id: r.component_id for r in similar_groups(frame(spark, texts)).collect()}
+    assert got == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
 def cut_by_hand(texts, length: int) -> Counter:
     """Each text without its repeated strings: id, bytes, bytes removed, runs removed, checksum."""
     raw = [(i, (t or "").encode()) for i, t in texts]
