@@ -15,7 +15,7 @@ from rollbook.llm.textbytes import binary_column, find_words, rolling, text_bloc
 
 # Distinct words a worker remembers; beyond that it starts afresh.
 REMEMBERED_WORDS = 4_000_000
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 1 << 20
 # Closes every document.
 END_OF_DOCUMENT = 0
 
