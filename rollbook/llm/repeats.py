@@ -346,6 +346,13 @@ def _remove(batches: Iterable[pa.RecordBatch], whole: bool) -> Iterator[pa.Recor
             yield pa.RecordBatch.from_arrays([*columns, *numbers, kept], names)
 
 
+def _others(batches: Iterable[pa.RecordBatch], names: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows whose name, in the first column, is not in the filter; without that column."""
+    for batch in batches:
+        known = holds(names, batch.column(0).to_numpy().view(np.uint64))
+        yield batch.filter(pa.array(~known)).select(batch.schema.names[1:])
+
+
 def _key(id_column: str, text: Column) -> list[Column]:
     """What names a document here: its id and its text, so that repeated ids do no harm."""
     return [
@@ -477,14 +484,16 @@ def remove_repeats(
     name = F.xxhash64("doc_id", "text_key")
     losers = key_filter(spans.select(name.alias("name")))
     loses = F.arrow_udf(lambda names: pa.array(holds(losers, names.to_numpy().view(np.uint64))), "boolean")
-    cut = named.where(loses(name)).join(spans, ["doc_id", "text_key"], "left")
-    whole = named.where(~loses(name)).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
-    joined = cut.unionByName(whole).drop("doc_id", "text_key")
     kinds = [f"c{k} {docs.schema[c].dataType.simpleString()}" for k, c in enumerate(others)]
-    kinds += ["n_bytes long", "n_removed long", "n_spans long", "kept binary"]
-    return joined.mapInArrow(
-        lambda batches: _remove(batches, whole_characters), ", ".join(kinds)
-    ).toDF(*others, *made)
+    kinds = ", ".join([*kinds, "n_bytes long", "n_removed long", "n_spans long", "kept binary"])
+    cut = named.where(loses(name)).join(spans, ["doc_id", "text_key"], "left")
+    cut = cut.drop("doc_id", "text_key").mapInArrow(
+        lambda batches: _remove(batches, whole_characters), kinds
+    )
+    none = F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")
+    rest = named.select(name.alias("name"), *[f"c{k}" for k in range(len(others))], "text", none)
+    rest = rest.mapInArrow(lambda batches: _remove(_others(batches, losers), False), kinds)
+    return cut.union(rest).toDF(*others, *made)
 
 
 def repeated_text_removed(spark: SparkSession, source_dir: str) -> DataFrame:
