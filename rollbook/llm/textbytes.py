@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once; a longer text forms a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 # Everything but ASCII white space: the words of a running text.
