@@ -41,26 +41,8 @@ def age_sql(expr: str) -> str:
     )
 
 
-# Shared CTEs of the DuckDB statements. Each is a "name AS (...)" fragment.
+# A CTE that DuckDB statements share: a "name AS (...)" fragment.
 
 BOUNDS_CTE = """term_bounds AS (
   SELECT TERM_START_DATE AS lo, TERM_END_DATE AS hi FROM terms WHERE TERMS_ID = $term
 )"""
-
-# Person rows with display first name, blanked suffix, calendar birth date and
-# age (named apart from the stored columns, since identifiers ignore case),
-# kept when no flag withholds them and the age is known and at least 18.
-RELEASABLE_CTE = f"""aged AS (
-  SELECT p.*,
-         coalesce(p.PERSON_CHOSEN_FIRST_NAME, p.NICKNAME, p.FIRST_NAME) AS display_first_name,
-         coalesce(p.SUFFIX, '') AS printed_suffix,
-         CAST(p.BIRTH_DATE AS DATE) AS birthdate,
-         {age_sql('p.BIRTH_DATE')} AS age
-  FROM person p
-),
-releasable AS (
-  SELECT * FROM aged
-  WHERE (DIRECTORY_FLAG IS NULL OR {fold_sql('DIRECTORY_FLAG')} <> 'N')
-    AND (PRIVACY_FLAG IS NULL OR {fold_sql('PRIVACY_FLAG')} NOT IN ('DU', 'L'))
-    AND age >= 18
-)"""
