@@ -34,10 +34,10 @@ ANCHOR_SHARE = 3
 # Bytes of text that a scan hashes at once.
 SCAN_BYTES = 1 << 19
 # Bytes of text that one transform should hold.
-TRANSFORM_BYTES = 1 << 20
+TRANSFORM_BYTES = 1 << 19
 # One anchor's different stretches may fill this part of a transform. They resemble each other, and
 # the work on common prefixes grows faster than the number of such texts.
-ANCHOR_PART = 4
+ANCHOR_PART = 2
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:

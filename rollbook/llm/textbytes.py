@@ -106,6 +106,8 @@ def text_blocks(
             span = offsets[first : last + 1]
             yield batch.slice(first, last - first), data[span[0] : span[-1]], span - span[0]
             first = last
+        # Workers are kept for later stages, and so is what Arrow doesn't give back.
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
