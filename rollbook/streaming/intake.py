@@ -1,30 +1,17 @@
 """Incremental cohort intake: enrollment extracts that land in a folder over time.
 
-Registrars export enrollment rows in pieces, term after term. Rather than
-rescanning every enrollment ever exported, a Structured Streaming query reads
-each new file of a landing folder once, keeps the rows that make a person part
-of the requested term's active cohort, and appends the people it has not taken
-in before to a cohort table. The report is then built from that table with
-``directory_report(sources, request, cohort=read_cohort(spark, cohort_dir))``.
-
-Each micro-batch runs as an ordinary batch plan (``foreachBatch``):
-
-1. it applies the same guard, level, term-window and current-status rules as
-   the batch cohort, reading ``stc_statuses`` and ``terms`` afresh, so a status
-   updated between batches is seen by the next one;
-2. it collapses the rows to distinct person ids, a map-side partial aggregate,
-   so a person holding a large share of a batch costs one row per task in the
-   shuffle;
-3. it anti-joins the result with the people stored by earlier batches, a
-   shuffle join on the person id (the stored side grows with the number of
-   people and is broadcast only under Spark's size threshold);
-4. it overwrites its own ``batch=<id>`` folder. A batch replayed after a lost
-   executor or a restart reads the same earlier batches and writes the same
-   rows again, so nobody is dropped or taken in twice.
-
-A person is taken in once the first qualifying enrollment arrives. A status
-that later turns inactive does not retract them; when statuses are rewritten
-wholesale, start over with a new cohort folder and checkpoint.
+Registrars export enrollment rows in pieces, term after term. Rather than rescanning every
+enrollment ever exported, a Structured Streaming query reads each new file of a landing folder once
+and stores the enrollments that fall into the requested term. The report is then built from them
+with ``directory_report(sources, request, cohort=read_cohort(spark, cohort_dir, source_dir))``.
+
+Each micro-batch runs as an ordinary batch plan (``foreachBatch``). It applies the guard, level and
+term rules of the batch cohort, drops repeated rows, and overwrites its own ``batch=<id>`` folder. A
+batch replayed after a lost executor or a restart writes the same rows again, so nobody is dropped
+or taken in twice.
+
+Statuses are not looked at until :func:`read_cohort` joins the stored enrollments with the current
+ones. An enrollment that becomes active later is therefore added, and one that is withdrawn removed.
 """
 
 from __future__ import annotations
