@@ -33,6 +33,12 @@ def null_to_blank(c: ColumnOrName) -> Column:
     return F.coalesce(_col(c), F.lit(""))
 
 
+def blank_to_null(c: ColumnOrName) -> Column:
+    """The value, or NULL when it holds nothing but spaces."""
+    col = _col(c)
+    return F.when(F.trim(col) != "", col)
+
+
 def coalesce_first(*cols: ColumnOrName) -> Column:
     """First non-NULL argument; ``''`` counts as a value."""
     return F.coalesce(*[_col(c) for c in cols])

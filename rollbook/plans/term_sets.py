@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.dates import cast_to_date
 from rollbook.plans.cohort import active_enrollments_by_term
 from rollbook.plans.people import disclosure_filter
 from rollbook.plans.programs import KEY, program_distance, valid_programs
@@ -20,6 +21,8 @@ from rollbook.sources.load import Sources
 from rollbook.sources.terms import Request, credit_terms
 
 _BITS = 64
+# Missing a term of these kinds interrupts attendance: fall and winter, but not summer.
+REQUIRED_TERM_PREFIXES = ("F", "W")
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,16 @@ def _bit_columns(n_terms: int) -> list[str]:
     return [f"terms_{i}" for i in range(max(1, -(-n_terms // _BITS)))]
 
 
+def _own_bits(n_terms: int) -> list[Column]:
+    """The bit columns of a set that holds only the term of column ``number``."""
+    word = F.floor(F.col("number") / _BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("number") % _BITS)
+    return [
+        F.when(word == i, bit).otherwise(F.lit(0).cast("long")).alias(name)
+        for i, name in enumerate(_bit_columns(n_terms))
+    ]
+
+
 def numbered_terms(terms: DataFrame) -> DataFrame:
     """The credit terms, numbered from 0 by start date, then code.
 
@@ -62,15 +75,7 @@ def term_sets(enrollments: DataFrame, statuses: DataFrame, terms: DataFrame) ->
     """The credit terms in which each person is in the active cohort."""
     numbered = numbered_terms(terms)
     n_terms = credit_terms(terms).count()
-    word = F.floor(F.col("number") / _BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("number") % _BITS)
-    masks = numbered.select(
-        "term",
-        *[
-            F.when(word == i, bit).otherwise(F.lit(0).cast("long")).alias(name)
-            for i, name in enumerate(_bit_columns(n_terms))
-        ],
-    )
+    masks = numbered.select("term", *_own_bits(n_terms))
     rows = active_enrollments_by_term(enrollments, statuses, terms).join(masks, "term")
     people = rows.groupBy(F.col("STC_PERSON_ID").alias("person_id")).agg(
         *[F.bit_or(name).alias(name) for name in _bit_columns(n_terms)]
@@ -116,6 +121,64 @@ def cohort_retention(enrollments: DataFrame, statuses: DataFrame, terms: DataFra
     )
 
 
+def attendance_periods(sources: Sources, request: Request = Request()) -> DataFrame:
+    """Dates of attendance of everyone who may be disclosed, one row for each person and period.
+
+    A period goes on until a fall or winter term is missed; a summer off doesn't end it. Each has its
+    number ``period`` from 1, its ``first_term`` and ``last_term``, the days these start and end
+    (NULL if the end isn't stored), and ``terms_attended``. Only ``request.as_of`` is read. Raises if
+    a term code is listed twice.
+
+    Two attended terms are of one period if equally many required terms were missed before them. That
+    number is counted from the bits of the person's set, so people are shuffled once.
+    """
+    sets = term_sets(sources.student_acad_cred, sources.stc_statuses, sources.terms)
+    own = sets.terms.withColumns(dict(zip(sets.bits, _own_bits(sets.n_terms))))
+    # The catalog has a few rows a year, so one task may run through it.
+    earlier = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    required = F.left("term", F.lit(1)).isin(*REQUIRED_TERM_PREFIXES)
+    due = own.select(
+        "number",
+        *[
+            F.coalesce(F.bit_or(F.when(required, F.col(b))).over(earlier), F.lit(0)).alias(f"due_{b}")
+            for b in sets.bits
+        ],
+    )
+    listed = disclosure_filter(sources.person, request.clock()).select(F.col("ID").alias("person_id"))
+    attended = (
+        sets.people.join(listed, "person_id", "left_semi")
+        .withColumn("number", F.explode(sets.members()))
+        .join(F.broadcast(due), "number")
+    )
+    missed = sum(
+        (F.bit_count(F.col(f"due_{b}").bitwiseAND(F.bitwise_not(b))) for b in sets.bits), F.lit(0)
+    )
+    periods = attended.groupBy("person_id", missed.alias("missed")).agg(
+        F.min("number").alias("first"),
+        F.max("number").alias("last"),
+        F.count(F.lit(1)).cast("int").alias("terms_attended"),
+    )
+    first = sets.terms.select(
+        F.col("number").alias("first"), F.col("term").alias("first_term"), "term_start"
+    )
+    last = sets.terms.select(F.col("number").alias("last"), F.col("term").alias("last_term"), "term_end")
+    in_order = Window.partitionBy("person_id").orderBy("first")
+    return (
+        periods.withColumn("period", F.row_number().over(in_order))
+        .join(F.broadcast(first), "first")
+        .join(F.broadcast(last), "last")
+        .select(
+            F.col("person_id").alias("ID"),
+            "period",
+            "first_term",
+            "last_term",
+            cast_to_date("term_start").alias("start_date"),
+            cast_to_date("term_end").alias("end_date"),
+            "terms_attended",
+        )
+    )
+
+
 def _programs_held(valid: DataFrame) -> DataFrame:
     """Each person's valid programs as one array.
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollbook.sources.schemas import DATED_STATUSES, SCHEMAS, TABLES
+from rollbook.sources.schemas import DATED_STATUSES, GRADED_ENROLLMENTS, SCHEMAS, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -65,6 +65,13 @@ def dated_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
     return df.select(*DATED_STATUSES.fieldNames())
 
 
+def graded_enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The enrollments with their course and verified grade."""
+    df = spark.read.parquet(table_path(source_dir, "student_acad_cred"))
+    check_schema(df, GRADED_ENROLLMENTS, "student_acad_cred")
+    return df.select(*GRADED_ENROLLMENTS.fieldNames())
+
+
 def open_in_parallel(
     spark: SparkSession,
     source_dir: str,

@@ -77,6 +77,15 @@ DATED_STATUSES: StructType = StructType(
     [*SCHEMAS["stc_statuses"].fields, StructField("STC_STATUS_DATE", _TS, True)]
 )
 
+# The enrollments with the course and the grade recorded for it, for statistics of grades.
+GRADED_ENROLLMENTS: StructType = _struct(
+    ("STUDENT_ACAD_CRED_ID", _S),
+    ("STC_PERSON_ID", _S),
+    ("STC_TERM", _S),
+    ("STC_COURSE_NAME", _S),
+    ("STC_VERIFIED_GRADE", _S),
+)
+
 # Columns that identify one row of each relation (the grain the report assumes).
 KEYS: dict[str, tuple[str, ...]] = {
     "terms": ("TERMS_ID",),
