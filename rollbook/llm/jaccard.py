@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.components import components
+from rollbook.llm.filters import holds, key_filter
 from rollbook.llm.scratch import shuffle_partitions, stored
 from rollbook.llm.textbytes import binary_column, mix, shingle_sets, signed, text_blocks
 from rollbook.sources.load import table_path
@@ -310,8 +311,13 @@ def similar_groups(
     volume = tiles.agg(F.sum("n_shingles")).first()[0] or 0
     bins = max(shuffle_partitions(spark), int(volume) // PART_SHINGLES + 1)
     wanted = tiles.groupBy("one.id", "one.mark", "class").agg(F.collect_set("tile").alias("tiles"))
+    # Only texts that a tile wants are shuffled to it.
+    name = F.xxhash64("id", "mark")
+    asked = key_filter(tiles.select(F.xxhash64("one.id", "one.mark").alias("name")))
+    is_asked = F.arrow_udf(lambda x: pa.array(holds(asked, x.to_numpy().view(np.uint64))), "boolean")
     links = (
-        docs.join(wanted, ["id", "mark"])
+        docs.where(is_asked(name))
+        .join(wanted, ["id", "mark"])
         .dropDuplicates(["id", "mark"])
         .select(F.explode("tiles").alias("tile"), "class", "text")
         .groupBy(F.pmod("tile", F.lit(bins)).alias("bin"))
