@@ -65,27 +65,32 @@ def _profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(cells, names)
 
 
-def _add_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the counts of each slice as they stream in."""
+def _rank_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the counts of each slice as they stream in, and rank its counters by how common they are."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for k, part in zip(batch.column(0).to_pylist(), batch.column(1)):
             counts = np.frombuffer(part.as_buffer(), dtype=np.uint8).astype(np.uint32)
             sums[k] = sums[k] + counts if k in sums else counts
     for k, total in sums.items():
+        ranks = np.minimum(16 * np.log2(total + 1.0), 4095).astype(np.uint16)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([k], pa.int32()), pa.array([total.tobytes()])], ["slice", "counts"]
+            [pa.array([k], pa.int32()), pa.array([int(total.sum())]), pa.array([ranks.tobytes()])],
+            ["slice", "entries", "ranks"],
         )
 
 
-def _frequencies(slices: DataFrame) -> np.ndarray:
-    """The corpus's shingle counts per counter, a fixed number of bytes."""
+def _frequency_ranks(slices: DataFrame) -> tuple[np.ndarray, int]:
+    """How common each counter's shingles are in the corpus, two bytes for each, and all counts' sum."""
     tasks = SKETCH_WIDTH // SKETCH_SLICE
-    summed = slices.repartition(tasks, "slice").mapInArrow(_add_slices, "slice int, counts binary")
-    total = np.zeros(SKETCH_WIDTH, dtype=np.uint32)
-    for k, part in summed.collect():
-        total[k * SKETCH_SLICE : (k + 1) * SKETCH_SLICE] = np.frombuffer(part, dtype=np.uint32)
-    return total
+    ranked = slices.repartition(tasks, "slice").mapInArrow(
+        _rank_slices, "slice int, entries long, ranks binary"
+    )
+    ranks, entries = np.zeros(SKETCH_WIDTH, dtype=np.uint16), 0
+    for k, count, part in ranked.collect():
+        ranks[k * SKETCH_SLICE : (k + 1) * SKETCH_SLICE] = np.frombuffer(part, dtype=np.uint16)
+        entries += count
+    return ranks, entries
 
 
 def _rare_entries(ranks: np.ndarray, blocks: int, percent: int):
@@ -292,9 +297,9 @@ def similar_groups(
         "shingle-profile",
     )
     sets = profile.where(F.col("slice").isNull()).drop("slice", "counts")
-    counts = _frequencies(profile.where(F.col("slice").isNotNull()).select("slice", "counts"))
-    blocks = max(shuffle_partitions(spark), int(counts.sum()) // (4 * BLOCK_ENTRIES) + 1)
-    ranks = np.minimum(16 * np.log2(counts + 1.0), 4095).astype(np.uint16)
+    counts = profile.where(F.col("slice").isNotNull()).select("slice", "counts")
+    ranks, entries = _frequency_ranks(counts)
+    blocks = max(shuffle_partitions(spark), entries // (4 * BLOCK_ENTRIES) + 1)
     lists = stored(
         docs.select("text")
         .mapInArrow(
