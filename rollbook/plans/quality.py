@@ -61,19 +61,19 @@ def orphan_counts(
 ) -> DataFrame:
     """One row: ``reference, child_rows, orphan_rows`` for one child-to-parent reference.
 
-    Child values are counted first (a partial aggregate), so the join sees one
-    row per distinct value, and parents are reduced to distinct keys.
+    Child and parent values meet in one aggregate instead of a join: its partial step collapses
+    frequent values, and a task holds each distinct value once.
     """
-    values = (
-        child.where(F.col(child_col).isNotNull())
-        .groupBy(F.col(child_col).alias("_value"))
-        .agg(F.count(F.lit(1)).alias("_n"))
+    absent = F.lit(None).cast("boolean")
+    values = child.select(
+        F.col(child_col).alias("_value"), F.lit(True).alias("_child"), absent.alias("_parent")
+    ).union(parent.select(F.col(parent_col), absent, F.lit(True)))
+    per_value = (
+        values.where(F.col("_value").isNotNull())
+        .groupBy("_value")
+        .agg(F.count("_child").alias("_n"), F.max("_parent").alias("_found"))
     )
-    parents = parent.select(F.col(parent_col).alias("_value")).distinct().withColumn(
-        "_found", F.lit(True)
-    )
-    joined = values.join(parents, "_value", "left")
-    return joined.agg(
+    return per_value.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("child_rows"),
         F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_n"))), F.lit(0))
         .cast("bigint")

@@ -74,6 +74,13 @@ def test_approximate_sizes_shuffle_no_distinct_pairs(spark, sf):
     assert "partial_count(distinct" not in text
 
 
+def test_orphan_counts_hold_each_value_once(spark, sf):
+    # A join would sort and hold child and parent values side by side in every task.
+    text = plan_text(quality.orphan_references(spark, sf))
+    assert "Join" not in text
+    assert "Sort" not in text
+
+
 def simple_plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
