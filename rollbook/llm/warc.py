@@ -22,6 +22,8 @@ from rollbook.sources.sink import fresh_output_path
 REVISIT_BYTES = 1000
 # Payload bytes that one archive file should hold; a reader takes a file whole.
 ARCHIVE_BYTES = 16 << 20
+# Copies of one payload are dealt into so many parts, so that no task gets all of a frequent one.
+COPY_PARTS = 64
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END = "\r\n"
 
@@ -47,26 +49,33 @@ def _record(kind: Column | str, fields: dict[str, Column | str], block: Column)
     return F.concat(F.concat_ws(_END, *lines), F.lit(_END + _END), block)
 
 
-def write_captures(pages: DataFrame, path: str, captured_at: str) -> None:
-    """Write one capture per row of ``pages`` (page_id, url, html) to new archives in ``path``.
+def archive_lines(pages: DataFrame, captured_at: str) -> DataFrame:
+    """The three records of each page as one ``value``, dealt out into archives of bounded size.
 
-    The payload is the HTML in UTF-8; a NULL is empty. Of equal payloads of at least
-    ``REVISIT_BYTES``, the one with the largest page id is stored and the others are revisits that
-    refer to it. Spark writes the archives, one gzip file per task, so ``path`` may be in any
-    store. Other columns are ignored. ``captured_at`` is the captures' UTC time, as in
-    ``2024-01-31T12:00:00Z``.
+    The parameters are those of :func:`write_captures`.
     """
     spark = pages.sparkSession
     html = F.coalesce(F.col("html"), F.lit(""))
-    plain = pages.select("page_id", "url", html.alias("html")).withColumn(
-        "digest", F.sha1(F.col("html").cast("binary"))
+    plain = pages.select(
+        "page_id",
+        "url",
+        html.alias("html"),
+        F.sha1(html.cast("binary")).alias("digest"),
+        F.pmod(F.xxhash64("page_id", "url"), F.lit(COPY_PARTS)).alias("part"),
     )
     long = F.octet_length("html") >= REVISIT_BYTES
     first = plain.where(long).groupBy("digest").agg(
-        F.max("page_id").alias("stored_id"), F.count(F.lit(1)).alias("copies")
+        F.max("page_id").alias("stored_id"),
+        F.count(F.lit(1)).alias("copies"),
+        F.collect_set("part").alias("parts"),
+    )
+    first = first.where(F.col("copies") > 1).select(
+        "digest", "stored_id", F.explode("parts").alias("part")
     )
-    first = first.where(F.col("copies") > 1).select("digest", "stored_id")
-    known = plain.join(first, "digest", "left")
+    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    files = max(shuffle_partitions(spark), int(size) // ARCHIVE_BYTES + 1)
+    # Payloads are shuffled once: this deals them out for the join and for the archives alike.
+    known = plain.repartition(files, "digest", "part").join(first, ["digest", "part"], "left")
     revisit = F.col("stored_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("stored_id"))
 
     # White space and control characters have no place in a header line.
@@ -114,13 +123,21 @@ def write_captures(pages: DataFrame, path: str, captured_at: str) -> None:
             F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(_END)
         ),
     )
-    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    files = max(shuffle_partitions(spark), int(size) // ARCHIVE_BYTES + 1)
-    ending = _END + _END
+    return known.select(F.concat_ws(_END + _END, main, request, metadata).alias("value"))
+
+
+def write_captures(pages: DataFrame, path: str, captured_at: str) -> None:
+    """Write one capture per row of ``pages`` (page_id, url, html) to new archives in ``path``.
+
+    The payload is the HTML in UTF-8; a NULL is empty. Of equal payloads of at least
+    ``REVISIT_BYTES``, the one with the largest page id is stored and the others are revisits that
+    refer to it. Spark writes the archives, one gzip file per task, so ``path`` may be in any
+    store. Other columns are ignored. ``captured_at`` is the captures' UTC time, as in
+    ``2024-01-31T12:00:00Z``.
+    """
     (
-        known.select(F.concat_ws(ending, main, request, metadata).alias("value"))
-        .repartition(files)
-        .write.option("lineSep", ending)
+        archive_lines(pages, captured_at)
+        .write.option("lineSep", _END + _END)
         .option("compression", "gzip")
         .text(path)
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from rollbook.llm.chat import escaped, format_chats, learned_text, parsed_turns,
 from rollbook.llm.packing import TOKENIZER, pack_sequences, packed_documents, plan_packing
 from rollbook.llm.sharding import assign_shards
 from rollbook.llm.tokens import token_pieces
-from rollbook.llm.warc import assemble_captures, read_records, write_captures
+from rollbook.llm.warc import archive_lines, assemble_captures, read_records, write_captures
 
 
 def test_shards_are_even_and_few_keys_move(spark):
@@ -114,6 +115,14 @@ def test_archives_read_back(spark, tmp_path):
     assert stored == {p: (kinds.get(p, "response"), html or "") for p, _, html in pages}
 
 
+def test_archiving_shuffles_payloads_once(spark, capsys):
+    frame = spark.createDataFrame([(1, "u", "x" * 1000)], "page_id long, url string, html string")
+    archive_lines(frame, "2024-01-01T00:00:00Z").explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len(shuffles) > 1
+    assert sum("html#" in columns or "value#" in columns for columns in shuffles) == 1
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):
     source = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{source}/documents.parquet")
