@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from rollbook.llm.jaccard import similar_groups
 from rollbook.llm.language import fit_languages, identify_languages
 from rollbook.llm.licences import TEMPLATES, find_licences, word_rarity
 from rollbook.llm.quality import estimate_quality, score_quality
-from rollbook.llm.repeats import long_common_prefixes, remove_repeats
+from rollbook.llm.repeats import _runs, long_common_prefixes, remove_repeats
+from rollbook.llm.textbytes import rolling
 
 ROWS = "doc_id long, text string, kept string, b int"
 
@@ -292,3 +294,21 @@ def test_empty_tables(spark):
     assert find_licences(docs, word_rarity(docs)).count() == 0
     labelled = docs.withColumn("lang", F.lit("en"))
     assert identify_languages(docs, fit_languages(labelled)).count() == 0
+
+
+def test_hashes_of_all_substrings_equal_single_ones():
+    sums = rolling(np.frombuffer(b"abcabcab", dtype=np.uint8))
+    at = np.arange(6)
+    assert sums.all_hashes(3).tolist() == sums.hashes(at, at + 3).tolist()
+
+
+def test_runs_that_hold_their_anchor_twice():
+    text = "abcdefgh" * 3 + "0123456789ABCDEFGHIJKLMNOP"
+    batch = pa.record_batch({"doc_id": [1], "text_key": [1], "text": [text]})
+    (runs,) = _runs([batch], 12)
+    every = np.arange(runs.starts.size)
+    spans = zip(runs.anchors, runs.starts, runs.ends() - 3)
+    plain = [int((runs.hashes[a:b] == anchor).sum()) > 1 for anchor, a, b in spans]
+    assert any(plain) and not all(plain)
+    assert runs.twice(every).tolist() == plain
+    assert runs.twice(every[:0]).tolist() == []
