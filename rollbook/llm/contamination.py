@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from rollbook.llm.textbytes import ALNUM_WORD, find_words, rolling, text_blocks, text_bytes
+from rollbook.llm.textbytes import (
+    ALNUM_WORD,
+    BLOCK_BYTES,
+    Words,
+    find_words,
+    rolling,
+    text_blocks,
+    text_bytes,
+)
 from rollbook.sources.load import table_path
 
 WINDOW_WORDS = 10
@@ -35,9 +43,22 @@ MATCH = StructType(
 )
 
 
-def _word_hashes(data: np.ndarray, offsets: np.ndarray):
+def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The words of a block of texts and their hashes.
+
+    Hashing takes many times the memory of the text, so it goes over a limited part at once.
+    """
     words = find_words(data, offsets, ALNUM_WORD)
-    return words, rolling(data, lower=True).hashes(words.starts, words.ends)
+    hashes = np.empty(words.starts.size, dtype=np.uint64)
+    first = 0
+    while first < hashes.size:
+        begin = words.starts[first]
+        last = max(int(np.searchsorted(words.ends, begin + BLOCK_BYTES)), first + 1)
+        starts, ends = words.starts[first:last] - begin, words.ends[first:last] - begin
+        part = rolling(data[begin : begin + ends[-1]], lower=True)
+        hashes[first:last] = part.hashes(starts, ends)
+        first = last
+    return words, hashes
 
 
 def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:

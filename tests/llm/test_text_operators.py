@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
 from rollbook.llm import language, repeats
-from rollbook.llm.contamination import find_benchmark_text, without_benchmark_text
+from rollbook.llm.contamination import _word_hashes, find_benchmark_text, without_benchmark_text
 from rollbook.llm.jaccard import similar_groups
 from rollbook.llm.language import fit_languages, identify_languages
 from rollbook.llm.licences import TEMPLATES, find_licences, word_rarity
@@ -113,6 +114,15 @@ def test_repeated_bytes_are_removed_exactly(spark, texts):
         bytes(row.kept).decode("utf-8")
 
 
+def test_no_task_chooses_and_cuts_texts_at_once(spark, texts, capsys):
+    """A task that does both runs two Python workers, also where few texts repeat anything."""
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    remove_repeats(docs, length=100).explain()
+    steps = re.findall(r"\b(?:ArrowEvalPython|MapInArrow|Exchange)\b", capsys.readouterr().out)
+    choice = steps.index("ArrowEvalPython")
+    assert steps[choice - 1] == "Exchange" and "MapInArrow" in steps[:choice]
+
+
 def test_no_transform_holds_a_passage_of_very_many_texts(spark, texts, monkeypatch):
     length, most = 400, 20_000
     passage = " ".join(words(2, 120))
@@ -312,3 +322,17 @@ def test_runs_that_hold_their_anchor_twice():
     assert any(plain) and not all(plain)
     assert runs.twice(every).tolist() == plain
     assert runs.twice(every[:0]).tolist() == []
+
+
+def test_words_are_hashed_in_bounded_memory():
+    """Words of a long block have the hashes of single ones, without tables as long as the block."""
+    text = b" ".join(b"Word%d" % (k % 1000) + b"x" * 90 for k in range(160_000))
+    data, offsets = np.frombuffer(text, dtype=np.uint8), np.array([0, 5000, len(text)])
+    tracemalloc.start()
+    found, hashes = _word_hashes(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(text)
+    for k in (0, 51, hashes.size // 2, hashes.size - 1):
+        word = data[found.starts[k] : found.ends[k]]
+        assert hashes[k] == rolling(word, lower=True).hashes(np.array([0]), np.array([word.size]))[0]
