@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from rollbook.llm.textbytes import binary_column, find_words, rolling, text_blocks
 
 # Distinct words a worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 4_000_000
-TEXT_BYTES = 1 << 20
+REMEMBERED_WORDS = 1_000_000
+# Words given to the tokenizer at once: what it returns of a word takes far more room than its ids.
+NEW_WORDS = 1000
+# Bytes of text encoded at once; the tables built for them take many times their room.
+TEXT_BYTES = 1 << 19
 # Closes every document.
 END_OF_DOCUMENT = 0
 
@@ -41,17 +44,18 @@ class WordEncoder:
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        """Remember the ids of new words."""
-        ids = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        """Remember the ids of new words, sorted by their hashes."""
+        ids = []
+        for k in range(0, len(words), NEW_WORDS):
+            part = self.tokenizer.encode_batch(words[k : k + NEW_WORDS], add_special_tokens=False)
+            ids += [np.array(e.ids, dtype=np.uint32) for e in part]
         count = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         first = self.ids.size + np.cumsum(count) - count
-        flat = np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=int(count.sum()))
-        self.ids = np.concatenate([self.ids, flat])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.first = np.concatenate([self.first, first])[order]
-        self.count = np.concatenate([self.count, count])[order]
+        self.ids = np.concatenate([self.ids, *ids])
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.first = np.insert(self.first, at, first)
+        self.count = np.insert(self.count, at, count)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by ``END_OF_DOCUMENT``, and bounds."""

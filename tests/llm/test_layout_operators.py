@@ -14,7 +14,7 @@ import corpus_pipeline
 from rollbook.llm.chat import escaped, format_chats, learned_text, parsed_turns, unescaped
 from rollbook.llm.packing import TOKENIZER, pack_sequences, packed_documents, plan_packing
 from rollbook.llm.sharding import assign_shards
-from rollbook.llm.tokens import token_pieces
+from rollbook.llm.tokens import WordEncoder, token_pieces
 from rollbook.llm.warc import archive_lines, assemble_captures, read_records, write_captures
 
 
@@ -67,6 +67,27 @@ def test_tokens_equal_those_of_whole_texts(spark):
     assert packed_documents(docs.where("false")).count() == 0
 
 
+def test_tokenizer_gets_few_words_at_once():
+    """Many new words take little room beside their ids, which are those of whole texts."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    plain, given = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch(self, words, **options):
+            given.append(len(words))
+            return plain.encode_batch(words, **options)
+
+    encoder.tokenizer = Counted()
+    for numbers in (range(0, 9000, 2), range(6000), range(0, 9000, 3)):
+        text = " ".join(f"word{k}" for k in numbers)
+        data = np.frombuffer(text.encode(), dtype=np.uint8)
+        ids, bounds = encoder.encode(data, np.array([0, data.size]))
+        assert ids.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 0]
+        assert bounds.tolist() == [0, ids.size]
+    assert sum(given) == 4500 + 3000 + 500 and max(given) <= 1000
+
+
 def test_chats_read_back(spark):
     # Made-up turns: texts that imitate control strings, a NULL text, and roles out of order.
     rows = [
